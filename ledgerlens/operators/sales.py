@@ -232,3 +232,16 @@ def revenue_by_country(users: DataFrame, items: DataFrame, k: int | None = None)
 def revenue_by_traffic_source(users: DataFrame, items: DataFrame) -> DataFrame:
     """Item revenue per buyer acquisition channel."""
     return _revenue_by_user_attribute(users, items, F.col("traffic_source"), "traffic_source")
+
+
+def monthly_active_buyers(orders: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Approximate distinct ordering users per UTC month (orders of any status).
+
+    Uses HyperLogLog++ sketches (``approx_count_distinct``): each task keeps a
+    fixed-size sketch per month instead of the set of user ids, so the
+    shuffle carries kilobytes per month whatever the number of buyers.
+    ``relative_error`` is the relative standard deviation of the estimate.
+    """
+    return orders.groupBy(utc_month(F.col("created_at")).alias("month")).agg(
+        F.approx_count_distinct("user_id", rsd=relative_error).cast("long").alias("buyers")
+    )

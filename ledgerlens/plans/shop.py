@@ -11,7 +11,9 @@ them on DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlens.functions.dates import utc_month
 from ledgerlens.operators import cohorts, growth, sales
 from ledgerlens.sources.tables import read_table
 
@@ -262,3 +264,15 @@ SELECT cohort,
 {', '.join(f"MAX(CASE WHEN month_since_first_order = {k} THEN cohort_users_percentage END) AS m{k}" for k in range(13))}
 FROM r GROUP BY cohort
 """
+
+
+def approx_monthly_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.monthly_active_buyers(_t(spark, data_dir, "shop_orders"), relative_error=0.01)
+
+
+def exact_monthly_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct buyers per month, the yardstick of the approximate count."""
+    orders = _t(spark, data_dir, "shop_orders")
+    return orders.groupBy(utc_month(F.col("created_at")).alias("month")).agg(
+        F.count_distinct("user_id").alias("buyers")
+    )
