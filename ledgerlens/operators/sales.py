@@ -245,3 +245,27 @@ def monthly_active_buyers(orders: DataFrame, relative_error: float = 0.01) -> Da
     return orders.groupBy(utc_month(F.col("created_at")).alias("month")).agg(
         F.approx_count_distinct("user_id", rsd=relative_error).cast("long").alias("buyers")
     )
+
+
+def validate_order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Each item with one ``outcome``, first match wins: ``unknown_order`` (no
+    order has its order_id), ``missing_status`` (NULL status) or
+    ``accepted``; and ``unknown_product`` when its non-NULL product_id
+    matches no product.  Unknown products are still accepted, as reports
+    keep their sales.
+
+    Only the distinct keys of orders and products meet the items, as two
+    left joins; the planner broadcasts them when their size allows.
+    """
+    order_keys = orders.select("order_id").distinct().withColumn("_order_known", F.lit(True))
+    product_keys = (
+        products.select(F.col("id").alias("product_id")).distinct().withColumn("_product_known", F.lit(True))
+    )
+    checked = items.join(order_keys, "order_id", "left").join(product_keys, "product_id", "left")
+    outcome = (
+        F.when(F.col("_order_known").isNull(), F.lit("unknown_order"))
+        .when(F.col("status").isNull(), F.lit("missing_status"))
+        .otherwise(F.lit("accepted"))
+    )
+    unknown_product = F.col("product_id").isNotNull() & F.col("_product_known").isNull()
+    return checked.select(*items.columns, outcome.alias("outcome"), unknown_product.alias("unknown_product"))

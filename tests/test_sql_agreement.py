@@ -7,7 +7,7 @@ import pytest
 
 from tests.frames import diff, duck, duck_rows, spark_rows
 
-PLAN_MODULES = ["shop", "rental", "catalog", "ledger", "games", "calls", "integrity"]
+PLAN_MODULES = ["shop", "rental", "games", "calls", "integrity", "streams", "jobs"]
 
 
 def _cases():
