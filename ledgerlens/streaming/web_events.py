@@ -1,31 +1,47 @@
 """Web event log read as a stream: deduplicated landing and daily cart
 abandonment.
 
-Events arrive out of order, some hours to days late, and some are delivered
-twice (every column equal).  Both jobs drop exact repeats with a stateful
-``dropDuplicates`` under a four-day event-time watermark: a repeat is
-recognised as long as its event time is within four days of the newest
-event seen, and state older than that is evicted, so state stays bounded
-however long the stream runs.
-
-Both jobs keep their progress in a checkpoint folder and write through
-exactly-once sinks, so a stopped or failed run resumes where it left off
-without losing or repeating rows.
+Events arrive out of order (most seconds late, some days late) and some are
+delivered twice with every column equal.  The landed table itself is the
+memory of what has been seen: it is partitioned by the UTC month of the
+event, its files are sorted by event day, and each micro-batch is first made
+distinct and then anti-joined against only the landed days that the batch
+touches (month partitions are pruned, and the pushed day filter skips the
+row groups of other days).  So
+
+* a repeat is dropped however late it arrives, and the result is the same
+  for any arrival order;
+* no streaming state grows with the stream: the cost of a batch is reading
+  the days it touches;
+* a replayed batch (after a failure or restart) finds its rows already
+  landed and appends nothing, so the table never holds a row twice.
+
+Daily cart and purchase counts are recomputed from the landed table for the
+days a batch touched and written over those days only, which is idempotent
+in the same way.  Progress is kept in the checkpoint folder of each query.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from ledgerlens.functions.dates import utc_date
 from ledgerlens.functions.numeric import percent
 from ledgerlens.sources.schemas import SHOP_WEB_EVENTS
 
-LATENESS = "4 days"
+EVENT_COLUMNS = [f.name for f in SHOP_WEB_EVENTS.fields]
+DAY = "event_day"
+MONTH = "event_month"
+LANDED_SCHEMA = T.StructType(
+    [*SHOP_WEB_EVENTS.fields, T.StructField(DAY, T.DateType(), True), T.StructField(MONTH, T.DateType(), True)]
+)
 
 
 def read_event_stream(
@@ -41,10 +57,48 @@ def read_event_stream(
     return reader.parquet(source_dir)
 
 
-def drop_repeated_events(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Exact repeats (all columns equal) removed, accepting rows up to
-    ``lateness`` behind the newest event time."""
-    return events.withWatermark("created_at", lateness).dropDuplicates(events.columns)
+def _landed_days(spark: SparkSession, table_dir: str, days: list) -> DataFrame | None:
+    """Landed rows of the given event days, or None before the first landing."""
+    try:
+        landed = spark.read.schema(LANDED_SCHEMA).parquet(table_dir)
+    except AnalysisException:
+        return None
+    months = sorted({d.replace(day=1) for d in days})
+    return landed.where(F.col(MONTH).isin(months) & F.col(DAY).isin(days))
+
+
+def land_batch(batch: DataFrame, table_dir: str) -> list:
+    """Append the rows of ``batch`` not yet in the landed table; return the
+    event days the batch touched."""
+    spark = batch.sparkSession
+    rows = (
+        batch.select(*EVENT_COLUMNS)
+        .distinct()
+        .withColumn(DAY, utc_date(F.col("created_at")))
+        .withColumn(MONTH, F.trunc(F.col(DAY), "month"))
+    )
+    rows = rows.persist()
+    try:
+        days = [r[0] for r in rows.select(DAY).distinct().collect()]
+        if not days:
+            return []
+        landed = _landed_days(spark, table_dir, days)
+        fresh = rows
+        if landed is not None:
+            same = [rows[c].eqNullSafe(landed[c]) for c in [MONTH, DAY, *EVENT_COLUMNS]]
+            fresh = rows.join(landed, same, "left_anti")
+        # One writer task per month touched, rows ordered by day so that Parquet
+        # statistics let later batches skip the row groups of other days.
+        (
+            fresh.repartition(MONTH)
+            .sortWithinPartitions(DAY, "created_at")
+            .write.mode("append")
+            .partitionBy(MONTH)
+            .parquet(table_dir)
+        )
+        return days
+    finally:
+        rows.unpersist()
 
 
 def _run(query: StreamingQuery) -> None:
@@ -53,79 +107,76 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
+def _start(events: DataFrame, handler, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    writer = events.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    query = writer.queryName(f"ledgerlens_{uuid.uuid4().hex[:8]}").start()
+    if available_now:
+        _run(query)
+    return query
+
+
 def ingest_web_events(
     events: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Land deduplicated events into a Parquet table (append, exactly once).
+    """Land every distinct event exactly once into a day-partitioned table.
 
     With ``available_now`` the query processes everything present and stops;
     otherwise it keeps running and the caller owns the returned query.
     """
-    writer = (
-        drop_repeated_events(events)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if available_now:
-        _run(query)
-    return query
+    return _start(events, lambda batch, _id: land_batch(batch, table_dir), checkpoint_dir, available_now)
 
 
 def read_landed_events(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The landed table; only files committed by the stream are read."""
-    return spark.read.schema(SHOP_WEB_EVENTS).parquet(table_dir)
+    """The landed table with the event columns only."""
+    return spark.read.schema(LANDED_SCHEMA).parquet(table_dir).select(*EVENT_COLUMNS)
 
 
 def _daily_counts(events: DataFrame) -> DataFrame:
     return events.groupBy(utc_date(F.col("created_at")).alias("day")).agg(
-        F.count_if(F.col("event_type") == "cart").alias("carts"),
-        F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+        F.count_if(F.col("event_type") == "cart").cast("long").alias("carts"),
+        F.count_if(F.col("event_type") == "purchase").cast("long").alias("purchases"),
+    )
+
+
+def refresh_daily_counts(spark: SparkSession, table_dir: str, counts_dir: str, days: list, batch_id: int) -> None:
+    """Recount carts and purchases of ``days`` from the landed table and store
+    them as the counts of micro-batch ``batch_id``; the newest batch holding a
+    day has that day's current counts.  A replayed batch rewrites its own
+    folder with the same numbers."""
+    if not days:
+        return
+    landed = _landed_days(spark, table_dir, days)
+    (
+        _daily_counts(landed)
+        .coalesce(1)
+        .write.mode("overwrite")
+        .parquet(os.path.join(counts_dir, f"batch_id={batch_id}"))
     )
 
 
 def maintain_daily_abandonment(
     events: DataFrame, state_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep per-day cart and purchase counts of the deduplicated stream.
+    """Land the stream (as ``ingest_web_events``) under ``state_dir`` and keep
+    per-day cart and purchase counts of the landed rows up to date."""
+    table_dir = os.path.join(state_dir, "events")
+    counts_dir = os.path.join(state_dir, "daily_counts")
 
-    Each micro-batch adds its own per-day counts as a folder named after the
-    batch id; a replayed batch overwrites its folder, so counts are never
-    doubled.  Because every distinct event leaves the deduplication exactly
-    once, the daily totals are the sums over all batch folders.
-    """
-    partial_root = os.path.join(state_dir, "daily_counts")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        days = land_batch(batch, table_dir)
+        refresh_daily_counts(batch.sparkSession, table_dir, counts_dir, days, batch_id)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            _daily_counts(batch)
-            .write.mode("overwrite")
-            .parquet(os.path.join(partial_root, f"batch_id={batch_id}"))
-        )
-
-    writer = (
-        drop_repeated_events(events)
-        .writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if available_now:
-        _run(query)
-    return query
+    return _start(events, handle, checkpoint_dir, available_now)
 
 
 def daily_abandonment(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current daily cart abandonment from the maintained counts."""
-    partial_root = os.path.join(state_dir, "daily_counts")
-    counts = spark.read.schema("day date, carts bigint, purchases bigint, batch_id bigint").parquet(partial_root)
-    totals = counts.groupBy("day").agg(
-        F.sum("carts").cast("long").alias("carts"), F.sum("purchases").cast("long").alias("purchases")
+    counts = spark.read.schema("day date, carts bigint, purchases bigint, batch_id bigint").parquet(
+        os.path.join(state_dir, "daily_counts")
     )
-    return totals.select(
+    newest = counts.groupBy("day").agg(F.max_by(F.struct("carts", "purchases"), F.col("batch_id")).alias("_c"))
+    return newest.select("day", "_c.carts", "_c.purchases").select(
         "day",
         "carts",
         "purchases",
