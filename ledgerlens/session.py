@@ -19,9 +19,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "ledgerlens") -> SparkSession:
-    """A local session for development and tests."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+def local_session(
+    cores: int = 8, shuffle_partitions: int | None = None, app: str = "ledgerlens", memory: str = "8g"
+) -> SparkSession:
+    """A local session for development and tests (``memory`` is the heap of
+    the single JVM, which in local mode runs every task)."""
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(app).config("spark.driver.memory", memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))

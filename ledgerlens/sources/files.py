@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+# NULL is written as an empty field and an empty text as "".  Reading with a
+# NULL marker that never occurs in text keeps the two apart.
+_READ_NULL_MARKER = "\u0000"
 
 
 def read_csv_table(
@@ -31,7 +34,7 @@ def read_csv_table(
     that do not fit a column's type become NULL too.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.options(**CSV_OPTIONS).schema(text_schema).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).option("nullValue", _READ_NULL_MARKER).schema(text_schema).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
