@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import local_day_range, previous_month_bounds
+from ledgerlens.functions.numeric import percent, rounded_ratio
 
 RENTER_COLUMNS = (
     "customer_id", "store_id", "first_name", "last_name", "email", "active", "create_date", "last_update",
@@ -174,7 +175,35 @@ def copies_held(held: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """The row with the greatest ``order`` per ``key`` (used for snapshots)."""
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def late_returns_by_category(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Per film category: returned rentals, those returned after the allowed
+    days, their percent of returns (2 places) and the mean days overdue of
+    the late ones (2 places).  Open rentals are not counted."""
+    terms = inventory.select("inventory_id", "film_id").join(
+        film.where(F.col("category_name").isNotNull()).select(
+            "film_id", F.col("category_name").alias("category"), "rental_duration"
+        ),
+        "film_id",
+    )
+    overdue = F.datediff(F.to_date("return_date"), F.to_date("rental_date")) - F.col("rental_duration")
+    returned = (
+        rental.where(F.col("return_date").isNotNull())
+        .select("inventory_id", "rental_date", "return_date")
+        .join(terms, "inventory_id")
+        .select("category", overdue.alias("_overdue"))
+    )
+    return (
+        returned.groupBy("category")
+        .agg(
+            F.count(F.lit(1)).alias("returned"),
+            F.count_if(F.col("_overdue") > 0).alias("late"),
+            F.sum(F.when(F.col("_overdue") > 0, F.col("_overdue"))).alias("_days"),
+        )
+        .select(
+            "category",
+            "returned",
+            "late",
+            percent(F.col("late"), F.col("returned"), 2).alias("late_percentage"),
+            rounded_ratio(F.col("_days"), F.col("late"), 2).alias("avg_days_overdue"),
+        )
+    )

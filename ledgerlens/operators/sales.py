@@ -271,3 +271,66 @@ def validate_order_items(items: DataFrame, orders: DataFrame, products: DataFram
     )
     unknown_product = F.col("product_id").isNotNull() & F.col("_product_known").isNull()
     return checked.select(*items.columns, outcome.alias("outcome"), unknown_product.alias("unknown_product"))
+
+
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def order_fulfilment_times(orders: DataFrame) -> DataFrame:
+    """Per UTC month of order creation: orders placed, orders shipped and
+    delivered so far, and the mean hours from creation to shipping and to
+    delivery (2 places, over the orders that reached that step).
+
+    Durations are summed as whole microseconds and divided once, so the
+    means are exact.
+    """
+    created = F.unix_micros("created_at")
+    to_ship = F.unix_micros("shipped_at") - created
+    to_deliver = F.unix_micros("delivered_at") - created
+    return (
+        orders.groupBy(utc_month(F.col("created_at")).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count("shipped_at").alias("shipped"),
+            F.count("delivered_at").alias("delivered"),
+            F.sum(to_ship).alias("_ship"),
+            F.sum(to_deliver).alias("_deliver"),
+        )
+        .select(
+            "month",
+            "orders",
+            "shipped",
+            "delivered",
+            rounded_ratio(F.col("_ship"), F.col("shipped") * F.lit(_MICROS_PER_HOUR), 2).alias("avg_hours_to_ship"),
+            rounded_ratio(F.col("_deliver"), F.col("delivered") * F.lit(_MICROS_PER_HOUR), 2).alias(
+                "avg_hours_to_deliver"
+            ),
+        )
+    )
+
+
+def session_funnel(events: DataFrame) -> DataFrame:
+    """Per UTC month: sessions with any event, sessions that viewed a
+    product, added to cart and purchased, and the percent of sessions that
+    purchased.  A session spanning two months counts in both.
+
+    Each session is first reduced to one row of step flags per month
+    (partial aggregation absorbs very long sessions), then flags are summed
+    per month, so no distinct aggregate fans the rows out.
+    """
+    def step(name: str) -> Column:
+        return F.max((F.col("event_type") == name).cast("int"))
+
+    per_session = events.groupBy(utc_month(F.col("created_at")).alias("month"), "session_id").agg(
+        step("product").alias("_product"), step("cart").alias("_cart"), step("purchase").alias("_purchase")
+    )
+    return (
+        per_session.groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.sum("_product").cast("long").alias("product_sessions"),
+            F.sum("_cart").cast("long").alias("cart_sessions"),
+            F.sum("_purchase").cast("long").alias("purchase_sessions"),
+        )
+        .withColumn("purchase_rate", percent(F.col("purchase_sessions"), F.col("sessions"), 2))
+    )

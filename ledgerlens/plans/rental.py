@@ -126,6 +126,12 @@ def inventory_in_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.inventory_in_stock(_t(spark, data_dir, "inventory"), _t(spark, data_dir, "rental"))
 
 
+def late_returns_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.late_returns_by_category(
+        _t(spark, data_dir, "rental"), _t(spark, data_dir, "inventory"), _t(spark, data_dir, "film")
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same reports in SQL.
 
@@ -278,3 +284,19 @@ FROM inventory i LEFT JOIN o ON o.inventory_id = i.inventory_id
 INVENTORY_IN_STOCK_SQL = f"""
 SELECT inventory_id, inventory_id NOT IN ({_OUT}) AS in_stock FROM inventory
 """
+
+LATE_RETURNS_BY_CATEGORY_SQL = """
+WITH r AS (
+  SELECT f.category_name AS category,
+         date_diff('day', CAST(r.rental_date AS DATE), CAST(r.return_date AS DATE)) - f.rental_duration AS overdue
+  FROM rental r JOIN inventory i ON i.inventory_id = r.inventory_id JOIN film f ON f.film_id = i.film_id
+  WHERE r.return_date IS NOT NULL AND f.category_name IS NOT NULL),
+g AS (SELECT category, CAST(COUNT(*) AS HUGEINT) AS returned,
+             CAST(COUNT(*) FILTER (WHERE overdue > 0) AS HUGEINT) AS late,
+             CAST(SUM(overdue) FILTER (WHERE overdue > 0) AS HUGEINT) AS days
+      FROM r GROUP BY category)
+SELECT category, returned, late,
+       ((2 * late * 10000 + returned) // (2 * returned)) / 100.0 AS late_percentage,
+       CASE WHEN late > 0 THEN ((2 * days * 100 + late) // (2 * late)) / 100.0 END AS avg_days_overdue
+FROM g
+"""

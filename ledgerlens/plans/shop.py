@@ -90,6 +90,14 @@ def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_matrix(cohort_retention(spark, data_dir))
 
 
+def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.order_fulfilment_times(_t(spark, data_dir, "shop_orders"))
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.session_funnel(_t(spark, data_dir, "shop_web_events"))
+
+
 # ---------------------------------------------------------------------------
 # The same reports in SQL.  Instants are read in UTC; exact half-up rounding
 # of a ratio n/d is ((2*|n|*10^p + d) // (2*d)) / 10^p with a sign.
@@ -276,3 +284,33 @@ def exact_monthly_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame
     return orders.groupBy(utc_month(F.col("created_at")).alias("month")).agg(
         F.count_distinct("user_id").alias("buyers")
     )
+
+ORDER_FULFILMENT_TIMES_SQL = """
+SELECT CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month,
+       COUNT(*) AS orders, COUNT(shipped_at) AS shipped, COUNT(delivered_at) AS delivered,
+       CASE WHEN COUNT(shipped_at) > 0 THEN
+         sign(SUM(epoch_us(shipped_at) - epoch_us(created_at)))
+         * ((2 * abs(CAST(SUM(epoch_us(shipped_at) - epoch_us(created_at)) AS HUGEINT)) * 100
+             + CAST(COUNT(shipped_at) AS HUGEINT) * 3600000000)
+            // (2 * CAST(COUNT(shipped_at) AS HUGEINT) * 3600000000)) / 100.0 END AS avg_hours_to_ship,
+       CASE WHEN COUNT(delivered_at) > 0 THEN
+         sign(SUM(epoch_us(delivered_at) - epoch_us(created_at)))
+         * ((2 * abs(CAST(SUM(epoch_us(delivered_at) - epoch_us(created_at)) AS HUGEINT)) * 100
+             + CAST(COUNT(delivered_at) AS HUGEINT) * 3600000000)
+            // (2 * CAST(COUNT(delivered_at) AS HUGEINT) * 3600000000)) / 100.0 END AS avg_hours_to_deliver
+FROM shop_orders GROUP BY 1
+"""
+
+SESSION_FUNNEL_SQL = """
+WITH s AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month, session_id,
+         MAX(CASE WHEN event_type = 'product' THEN 1 ELSE 0 END) AS p,
+         MAX(CASE WHEN event_type = 'cart' THEN 1 ELSE 0 END) AS c,
+         MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS b
+  FROM shop_web_events GROUP BY 1, 2),
+m AS (SELECT month, CAST(COUNT(*) AS HUGEINT) AS sessions, SUM(p) AS product_sessions,
+             SUM(c) AS cart_sessions, CAST(SUM(b) AS HUGEINT) AS purchase_sessions FROM s GROUP BY month)
+SELECT month, sessions, product_sessions, cart_sessions, purchase_sessions,
+       ((2 * purchase_sessions * 10000 + sessions) // (2 * sessions)) / 100.0 AS purchase_rate
+FROM m
+"""
