@@ -44,11 +44,26 @@ def utc_day_range(ts: Column, start: str | dt.date, end: str | dt.date) -> Colum
     return (ts >= F.lit(lo)) & (ts < F.lit(hi))
 
 
+def ntz_literal(value: str | dt.datetime | dt.date) -> Column:
+    """A zone-less timestamp literal.
+
+    Built from text, because a naive Python datetime would pass through the
+    Python process's zone and then the session zone on its way in.
+    """
+    if isinstance(value, dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = value
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def local_day_range(ts: Column, start: str | dt.date, end: str | dt.date) -> Column:
     """``start <= day of ts <= end`` for a zone-less timestamp, whole days."""
-    lo = dt.datetime.combine(_as_date(start), dt.time())
-    hi = dt.datetime.combine(_as_date(end) + dt.timedelta(days=1), dt.time())
-    return (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))
+    lo = _as_date(start)
+    hi = _as_date(end) + dt.timedelta(days=1)
+    return (ts >= ntz_literal(lo)) & (ts < ntz_literal(hi))
 
 
 def calendar_months_between(later: Column, earlier: Column) -> Column:

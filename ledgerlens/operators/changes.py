@@ -18,7 +18,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ledgerlens.functions.dates import ntz_literal
 from ledgerlens.functions.ranking import number_in_order
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -132,7 +134,7 @@ def prepare_rows(
         if f.name == key:
             expr = F.col("_new_id")
         elif f.name == stamp_column:
-            expr = F.lit(as_of)
+            expr = ntz_literal(as_of) if isinstance(f.dataType, T.TimestampNTZType) else F.lit(as_of)
         elif f.name in rows.columns:
             expr = F.col(f.name)
         elif f.name in defaults:

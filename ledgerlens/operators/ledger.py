@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import local_day_range, previous_month_bounds
+from ledgerlens.functions.dates import local_day_range, ntz_literal, previous_month_bounds
 from ledgerlens.functions.numeric import percent, rounded_ratio
 
 RENTER_COLUMNS = (
@@ -67,9 +67,7 @@ def customer_balance(
     made up to then, plus one unit per day returned past the allowed days,
     minus payments made up to then.  An unreturned rental adds no late fee;
     a return after ``as_of`` counts in full.  Missing parts are 0."""
-    cutoff = F.lit(as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(as_of)).cast(
-        "timestamp_ntz"
-    )
+    cutoff = ntz_literal(as_of)
     terms = inventory.select("inventory_id", "film_id").join(
         film.select("film_id", "rental_rate", "rental_duration"), "film_id"
     )
