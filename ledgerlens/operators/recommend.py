@@ -138,7 +138,8 @@ def film_recommendations(
     rows by the category size.  Instead films are dense-ranked once per
     category.  Each film the customer watched removes at most one rank, so
     only the first ``k + w`` ranks can matter, where ``w`` is bounded by the
-    customer's rentals in that category.  Those ranks are generated per
+    customer's rentals in that category and by the number of rank levels
+    of the category.  Those ranks are generated per
     customer, equi-joined to the ranked films, the watched films removed,
     and the survivors ranked again.  The result equals the plain join.
     """
@@ -146,11 +147,15 @@ def film_recommendations(
     ranked_films = popularity.withColumn(
         "_film_rank", F.dense_rank().over(Window.partitionBy("name").orderBy(*order))
     )
-    wanted = top.select(
+    # Never more ranks than the category has: a heavy renter is capped by the
+    # film dimension, not by the number of rentals.
+    levels = ranked_films.groupBy("name").agg(F.max("_film_rank").alias("_levels"))
+    last_rank = F.least(F.col("rental_count") + F.lit(k), F.col("_levels")).cast("int")
+    wanted = top.join(levels, "name").select(
         "customer_id",
         "name",
         "category_rank",
-        F.explode(F.sequence(F.lit(1), F.col("rental_count").cast("int") + F.lit(k))).alias("_film_rank"),
+        F.explode(F.sequence(F.lit(1), last_rank)).alias("_film_rank"),
     )
     candidates = wanted.join(ranked_films, ["name", "_film_rank"]).join(
         watched, ["customer_id", "film_id"], "left_anti"

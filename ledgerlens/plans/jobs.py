@@ -24,14 +24,12 @@ from ledgerlens.plans import games as game_plans
 from ledgerlens.plans import rental as rental_plans
 from ledgerlens.plans import shop as shop_plans
 from ledgerlens.sources.files import read_csv_table, write_csv_table
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_table, store_table
 
 
 def _store(df: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Write ``df`` as table ``name`` under ``out_dir`` and read it back."""
-    path = os.path.join(out_dir, name)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return store_table(df, os.path.join(out_dir, name))
 
 
 def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:

@@ -28,3 +28,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Scan several tables at once, in the order given."""
     return [read_table(spark, data_dir, n) for n in names]
+
+
+def store_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and return it read back.
+
+    The stored copy replaces a temporary table: later steps read the files
+    instead of re-running the lineage that produced them, and a lost
+    executor only costs the current stage.  The path must not exist yet.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

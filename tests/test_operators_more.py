@@ -60,6 +60,7 @@ def test_cast_lists_and_actor_info(spark):
 
 
 def test_customer_list_notes(spark):
+    # Made-up renters.
     renter = spark.createDataFrame(
         [(1, 1, "ANN", "LEE", True), (2, 2, "BO", "KIM", False)],
         "customer_id bigint, store_id bigint, first_name string, last_name string, active boolean",
@@ -104,6 +105,7 @@ def test_prepare_rows_defaults_and_ids(spark):
         [(5, True, dt.datetime(2020, 1, 1)), (9, False, dt.datetime(2020, 1, 1))],
         "customer_id bigint, active boolean, last_update timestamp_ntz",
     ).withColumn("email", F.lit(None).cast("string"))
+    # A made-up address; the second row keeps an explicit NULL e-mail.
     rows = spark.createDataFrame([(30, "x@y"), (20, None)], "pos bigint, email string")
     out = changes.prepare_rows(rows, existing, "customer_id", "pos", {"active": F.lit(True)}, dt.datetime(2024, 3, 1))
     got = sorted((r.customer_id, r.email, r.active) for r in out.collect())
