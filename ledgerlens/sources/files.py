@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+# Spark trims blanks around values when writing unless told not to; text is
+# kept exactly as stored.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 # NULL is written as an empty field and an empty text as "".  Reading with a
 # NULL marker that never occurs in text keeps the two apart.
 _READ_NULL_MARKER = "\u0000"
@@ -52,7 +61,7 @@ def read_csv_table(
 def read_positional(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """Read a headed CSV by column position, naming the columns ``names``
     whatever the header says (a spreadsheet range addressed by letter)."""
-    raw = spark.read.options(**CSV_OPTIONS).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).option("nullValue", _READ_NULL_MARKER).csv(path)
     if len(raw.columns) != len(names):
         raise ValueError(f"expected {len(names)} columns, found {len(raw.columns)}")
     return raw.toDF(*names)

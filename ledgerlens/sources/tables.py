@@ -1,8 +1,11 @@
-"""Table scans: one Parquet file or folder per table under a data directory."""
+"""Table scans: one Parquet file or folder per table under a data directory,
+by path or by name once registered, and stored tables that stand in for
+temporary tables."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,3 +42,29 @@ def store_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def register_tables(spark: SparkSession, data_dir: str, names: Sequence[str] | None = None) -> list[str]:
+    """Make the tables under ``data_dir`` addressable by name, in SQL and
+    through ``spark.table(name)``, as session views over their lazy scans.
+
+    ``names`` defaults to every known table that exists under ``data_dir``.
+    Returns the names registered.
+    """
+    wanted = list(names) if names is not None else [n for n in TABLES if os.path.exists(table_path(data_dir, n))]
+    for name in wanted:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return wanted
+
+
+def replace_temp_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Drop the session table ``name`` if present, store ``df`` at ``path``
+    and register the stored copy under ``name``.
+
+    The stored copy is what later statements read by name, so they never
+    re-run the query that filled it.
+    """
+    df.sparkSession.catalog.dropTempView(name)
+    stored = store_table(df, path)
+    stored.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

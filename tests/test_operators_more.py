@@ -9,6 +9,7 @@ from ledgerlens.operators import catalog, changes, integrity
 from ledgerlens.plans import shop
 from ledgerlens.sources.files import read_csv_table, read_positional, write_csv_table
 from ledgerlens.sources.schemas import GAME_SALES
+from ledgerlens.sources.tables import replace_temp_table
 from tests.frames import diff, spark_rows
 
 
@@ -30,6 +31,31 @@ def test_csv_round_trip_keeps_commas_quotes_and_missing(spark, tmp_path):
     assert by_rank[2].year is None and by_rank[2].publisher is None and by_rank[3].publisher is None
 
 
+def test_csv_round_trip_keeps_surrounding_blanks(spark, tmp_path):
+    # Made-up game rows whose text starts or ends with blanks.
+    rows = [
+        (1, "  Padded  ", " PS2", "2006 ", "Action", "Pub ", 0.1, 0.2, 0.0, 0.01, 0.31),
+        (2, " ", "Wii", None, "", "  ", 0.0, 0.0, 0.0, 0.0, 0.0),
+    ]
+    df = spark.createDataFrame(rows, GAME_SALES)
+    path = str(tmp_path / "padded_csv")
+    write_csv_table(df, path)
+    back = read_csv_table(spark, path, GAME_SALES)
+    assert diff(*spark_rows(back), *spark_rows(df)) is None
+
+
+def test_temp_table_replaces_and_reads_the_stored_copy(spark, tmp_path):
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
+    replace_temp_table(first, "scratch_facts", str(tmp_path / "one"))
+    assert sorted(r.id for r in spark.table("scratch_facts").collect()) == [1, 2]
+    second = spark.createDataFrame([(3, "c")], "id bigint, v string")
+    got = replace_temp_table(second, "scratch_facts", str(tmp_path / "two"))
+    assert [r.id for r in got.collect()] == [3]
+    # The name now reads the stored files, not the query that filled them.
+    assert "FileScan parquet" in got._jdf.queryExecution().executedPlan().toString()
+    spark.catalog.dropTempView("scratch_facts")
+
+
 def test_positional_reader_renames_by_position(spark, tmp_path):
     path = str(tmp_path / "calls_csv")
     spark.createDataFrame([("a", 1), ("b", 2)], "`Call Id` string, Score int").write.option("header", True).csv(path)

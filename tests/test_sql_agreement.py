@@ -7,7 +7,7 @@ import pytest
 
 from tests.frames import diff, duck, duck_rows, spark_rows
 
-PLAN_MODULES = ["shop", "rental", "games", "calls", "integrity", "streams", "jobs"]
+PLAN_MODULES = ["shop", "rental", "games", "calls", "integrity", "streams", "jobs", "storage"]
 
 
 def _cases():
