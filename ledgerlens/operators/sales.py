@@ -234,18 +234,18 @@ def revenue_by_traffic_source(users: DataFrame, items: DataFrame) -> DataFrame:
     return _revenue_by_user_attribute(users, items, F.col("traffic_source"), "traffic_source")
 
 
-def monthly_active_buyers(orders: DataFrame, relative_error: float = 0.005) -> DataFrame:
+def monthly_active_buyers(orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct ordering users per UTC month (orders of any status).
 
-    Uses HyperLogLog++ sketches (``approx_count_distinct``): each task keeps a
-    fixed-size sketch per month instead of the set of user ids, so the
-    shuffle carries kilobytes per month whatever the number of buyers.
-    ``relative_error`` is the relative standard deviation of the estimate;
-    0.005 gives 2^16 registers (about 50 KB per month and task), enough that
-    months with a handful of buyers are counted without register collisions.
+    Uses HyperLogLog sketches (``hll_sketch_agg``): each task keeps one
+    bounded sketch per month instead of the set of user ids, so the shuffle
+    carries kilobytes per month whatever the number of buyers.  The sketch
+    has ``2 ** lg_config_k`` buckets; 14 gives a relative standard error of
+    about 0.8 %.  Small months stay in the sketch's list mode, where the
+    count is exact, so a month with a dozen buyers is not off by one.
     """
     return orders.groupBy(utc_month(F.col("created_at")).alias("month")).agg(
-        F.approx_count_distinct("user_id", rsd=relative_error).cast("long").alias("buyers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("long").alias("buyers")
     )
 
 

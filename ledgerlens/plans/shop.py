@@ -275,7 +275,7 @@ FROM r GROUP BY cohort
 
 
 def approx_monthly_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.monthly_active_buyers(_t(spark, data_dir, "shop_orders"), relative_error=0.005)
+    return sales.monthly_active_buyers(_t(spark, data_dir, "shop_orders"))
 
 
 def exact_monthly_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import catalog, changes, integrity
+from ledgerlens.operators import catalog, changes, integrity, sales
 from ledgerlens.plans import shop
 from ledgerlens.sources.files import read_csv_table, read_positional, write_csv_table
 from ledgerlens.sources.schemas import GAME_SALES
@@ -103,6 +103,22 @@ def test_approximate_buyers_within_tolerance(spark, sf001):
         assert abs(approx[month] - n) <= 0.06 * n, month
 
 
+def test_approximate_buyers_on_a_large_month(spark):
+    # Made-up orders: 200,000 distinct buyers in one month, well past the
+    # sketch's exact list mode, and three buyers in the next.
+    big = spark.range(200_000).select(
+        F.col("id").alias("user_id"), F.lit(dt.datetime(2022, 3, 5, 12, 0)).alias("created_at")
+    )
+    small = spark.createDataFrame(
+        [(1, dt.datetime(2022, 4, 1, 12, 0)), (2, dt.datetime(2022, 4, 2, 12, 0)), (2, dt.datetime(2022, 4, 3, 12, 0)),
+         (3, dt.datetime(2022, 4, 30, 12, 0)), (None, dt.datetime(2022, 4, 9, 12, 0))],
+        "user_id bigint, created_at timestamp",
+    )
+    got = {r.month: r.buyers for r in sales.monthly_active_buyers(big.unionByName(small)).collect()}
+    assert got[dt.date(2022, 4, 1)] == 3
+    assert abs(got[dt.date(2022, 3, 1)] - 200_000) <= 0.03 * 200_000
+
+
 def test_key_propagation_modes(spark):
     child = spark.createDataFrame([(1, 7), (2, 8), (3, 9), (4, None)], "inventory_id bigint, film_id bigint")
     parent = spark.createDataFrame([(7, 70, False), (8, None, True)], "old_key bigint, new_key bigint, deleted boolean")
