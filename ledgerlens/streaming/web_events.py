@@ -87,10 +87,12 @@ def land_batch(batch: DataFrame, table_dir: str) -> list:
         if landed is not None:
             same = [rows[c].eqNullSafe(landed[c]) for c in [MONTH, DAY, *EVENT_COLUMNS]]
             fresh = rows.join(landed, same, "left_anti")
-        # One writer task per month touched, rows ordered by day so that Parquet
-        # statistics let later batches skip the row groups of other days.
+        # Ranges of event time per writer task: a busy day is split over
+        # several tasks instead of landing in one, each task writes to the
+        # few months its range covers, and rows stay ordered by day so that
+        # Parquet statistics let later batches skip the row groups of other days.
         (
-            fresh.repartition(MONTH)
+            fresh.repartitionByRange(DAY, "created_at")
             .sortWithinPartitions(DAY, "created_at")
             .write.mode("append")
             .partitionBy(MONTH)
