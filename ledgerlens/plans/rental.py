@@ -300,3 +300,19 @@ SELECT category, returned, late,
        CASE WHEN late > 0 THEN ((2 * days * 100 + late) // (2 * late)) / 100.0 END AS avg_days_overdue
 FROM g
 """
+
+CUSTOMER_LIST_SQL = """
+SELECT customer_id AS id, first_name || ' ' || last_name AS name,
+       CAST(NULL AS VARCHAR) AS address, CAST(NULL AS VARCHAR) AS zip_code, CAST(NULL AS VARCHAR) AS phone,
+       CAST(NULL AS VARCHAR) AS city, CAST(NULL AS VARCHAR) AS country,
+       CASE WHEN active THEN 'active' ELSE '' END AS notes, store_id AS sid
+FROM renter
+"""
+
+FILM_LIST_SQL = """
+SELECT film_id AS fid, title, description, category_name AS category, rental_rate AS price, length, rating,
+       CAST(NULL AS VARCHAR) AS actors
+FROM film WHERE category_id IS NOT NULL
+"""
+
+FILM_LIST_CAPITALIZED_SQL = FILM_LIST_SQL
