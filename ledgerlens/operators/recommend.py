@@ -40,11 +40,28 @@ def rental_facts(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> Da
     )
 
 
+def customer_film_counts(facts: DataFrame) -> DataFrame:
+    """Rentals per customer and film, with the film's title and category.
+
+    Category ranks, film popularity and watched films are all sums or
+    projections of this one aggregate, so a plan that needs several of them
+    computes it once: the identical shuffles are reused instead of scanning
+    and joining the rental facts again for each.  It is also far smaller
+    than the facts, and a customer with a huge share of the rentals is
+    spread over the films they rented.  Facts without film columns are
+    counted per customer and category only.
+    """
+    keys = [c for c in ("customer_id", "film_id", "title", "name") if c in facts.columns]
+    return facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("rentals"))
+
+
 def customer_category_rank(facts: DataFrame) -> DataFrame:
     """Rentals per customer and category, numbered 1, 2, ... from the most
     rented; equal counts go by category name ascending (a missing name
     last), so ranks are unique."""
-    counts = facts.groupBy("customer_id", "name").agg(F.count(F.lit(1)).alias("rental_count"))
+    counts = customer_film_counts(facts).groupBy("customer_id", "name").agg(
+        F.sum("rentals").alias("rental_count")
+    )
     w = Window.partitionBy("customer_id").orderBy(F.col("rental_count").desc(), F.col("name").asc_nulls_last())
     return counts.withColumn("category_rank", F.row_number().over(w).cast("int"))
 
@@ -119,12 +136,14 @@ def second_category_insights(ranked: DataFrame) -> DataFrame:
 
 def film_popularity(facts: DataFrame) -> DataFrame:
     """Rental rows per film within its category.  Films never rented have no row."""
-    return facts.groupBy("film_id", "title", "name").agg(F.count(F.lit(1)).alias("total_rental_count"))
+    return customer_film_counts(facts).groupBy("film_id", "title", "name").agg(
+        F.sum("rentals").alias("total_rental_count")
+    )
 
 
 def watched_films(facts: DataFrame) -> DataFrame:
     """Distinct (customer, film) pairs already rented."""
-    return facts.select("customer_id", "film_id").distinct()
+    return customer_film_counts(facts).where(F.col("rentals") > 0).select("customer_id", "film_id").distinct()
 
 
 def film_recommendations(
