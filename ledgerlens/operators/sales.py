@@ -200,14 +200,26 @@ def age_band(age: Column, bands=AGE_BANDS, catch_all: str = AGE_CATCH_ALL) -> Co
     return expr.otherwise(catch_all)
 
 
-def _revenue_by_user_attribute(users: DataFrame, items: DataFrame, attribute: Column, name: str) -> DataFrame:
+def revenue_per_buyer(items: DataFrame) -> DataFrame:
+    """Item revenue summed per user, all statuses and dates.
+
+    One row per buyer, so a job that reports revenue by several buyer
+    attributes can store it once and read the items once."""
+    return items.groupBy("user_id").agg(F.sum("sale_price").alias("_rev"))
+
+
+def _revenue_by_user_attribute(
+    users: DataFrame, items: DataFrame | None, attribute: Column, name: str, per_user: DataFrame | None = None
+) -> DataFrame:
     """Item revenue by a buyer attribute.
 
     Revenue is first summed per user (partial aggregation absorbs heavy
     buyers), then joined to the user dimension and summed per attribute.
-    Items of unknown users drop.
+    Items of unknown users drop.  ``per_user`` is ``revenue_per_buyer`` of
+    the items when already computed.
     """
-    per_user = items.groupBy("user_id").agg(F.sum("sale_price").alias("_rev"))
+    if per_user is None:
+        per_user = revenue_per_buyer(items)
     dims = users.select(F.col("id").alias("user_id"), attribute.alias(name))
     return (
         per_user.join(dims, "user_id")
@@ -216,22 +228,26 @@ def _revenue_by_user_attribute(users: DataFrame, items: DataFrame, attribute: Co
     )
 
 
-def revenue_by_age_range(users: DataFrame, items: DataFrame, bands=AGE_BANDS) -> DataFrame:
+def revenue_by_age_range(
+    users: DataFrame, items: DataFrame | None, bands=AGE_BANDS, per_user: DataFrame | None = None
+) -> DataFrame:
     """Item revenue per buyer age band, all statuses and dates, unrounded."""
-    return _revenue_by_user_attribute(users, items, age_band(F.col("age"), bands), "age_range")
+    return _revenue_by_user_attribute(users, items, age_band(F.col("age"), bands), "age_range", per_user)
 
 
-def revenue_by_country(users: DataFrame, items: DataFrame, k: int | None = None) -> DataFrame:
+def revenue_by_country(
+    users: DataFrame, items: DataFrame | None, k: int | None = None, per_user: DataFrame | None = None
+) -> DataFrame:
     """Item revenue per buyer country as stored; optionally only the top ``k``."""
-    out = _revenue_by_user_attribute(users, items, F.col("country"), "country")
+    out = _revenue_by_user_attribute(users, items, F.col("country"), "country", per_user)
     if k is not None:
         out = out.orderBy(F.col("revenue").desc(), F.col("country")).limit(k)
     return out
 
 
-def revenue_by_traffic_source(users: DataFrame, items: DataFrame) -> DataFrame:
+def revenue_by_traffic_source(users: DataFrame, items: DataFrame | None, per_user: DataFrame | None = None) -> DataFrame:
     """Item revenue per buyer acquisition channel."""
-    return _revenue_by_user_attribute(users, items, F.col("traffic_source"), "traffic_source")
+    return _revenue_by_user_attribute(users, items, F.col("traffic_source"), "traffic_source", per_user)
 
 
 def monthly_active_buyers(orders: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -48,9 +48,11 @@ def shop_sales_report_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     monthly = _store(sales.monthly_sales(orders, items), out, "monthly_sales")
     _store(sales.cart_abandonment(events), out, "cart_abandonment")
     _store(sales.top_products_per_month(sales.product_profit(items, products)), out, "top_products_per_month")
-    _store(sales.revenue_by_age_range(users, items), out, "revenue_by_age_range")
-    _store(sales.revenue_by_country(users, items), out, "revenue_by_country")
-    _store(sales.revenue_by_traffic_source(users, items), out, "revenue_by_traffic_source")
+    # The three buyer breakdowns share one pass over the items.
+    per_user = _store(sales.revenue_per_buyer(items), out, "revenue_per_buyer")
+    _store(sales.revenue_by_age_range(users, None, per_user=per_user), out, "revenue_by_age_range")
+    _store(sales.revenue_by_country(users, None, per_user=per_user), out, "revenue_by_country")
+    _store(sales.revenue_by_traffic_source(users, None, per_user=per_user), out, "revenue_by_traffic_source")
     return monthly
 
 

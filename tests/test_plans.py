@@ -52,3 +52,24 @@ def test_category_window_runs_on_counts_not_renters(spark, sf001):
     # The percentile window partitions by category over (category, count) rows.
     plan = _plan(rental.first_category_insights(spark, sf001))
     assert "percent_rank" not in plan.lower()
+
+
+def test_campaign_rows_shares_the_customer_film_aggregate(spark, sf001):
+    # Ranks and popularity come from one aggregate of the facts; the plan
+    # holds fewer rental scans than the four reports it combines.
+    df = rental.campaign_rows(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("rental.parquet") <= 2
+    assert "ReusedExchange" in final
+
+
+def test_sales_job_writes_breakdowns_equal_to_the_reports(spark, sf001, tmp_path):
+    from ledgerlens.plans import jobs
+    from tests.frames import diff, spark_rows
+
+    out = str(tmp_path / "sales_job")
+    jobs.shop_sales_report_job(spark, sf001, out)
+    for name in ("revenue_by_age_range", "revenue_by_country", "revenue_by_traffic_source"):
+        written = spark.read.parquet(os.path.join(out, name))
+        assert diff(*spark_rows(written), *spark_rows(getattr(shop, name)(spark, sf001))) is None, name
