@@ -59,9 +59,12 @@ def customer_category_rank(facts: DataFrame) -> DataFrame:
     """Rentals per customer and category, numbered 1, 2, ... from the most
     rented; equal counts go by category name ascending (a missing name
     last), so ranks are unique."""
-    counts = customer_film_counts(facts).groupBy("customer_id", "name").agg(
-        F.sum("rentals").alias("rental_count")
-    )
+    return category_rank_from_counts(customer_film_counts(facts))
+
+
+def category_rank_from_counts(film_counts: DataFrame) -> DataFrame:
+    """``customer_category_rank`` from ``customer_film_counts``."""
+    counts = film_counts.groupBy("customer_id", "name").agg(F.sum("rentals").alias("rental_count"))
     w = Window.partitionBy("customer_id").orderBy(F.col("rental_count").desc(), F.col("name").asc_nulls_last())
     return counts.withColumn("category_rank", F.row_number().over(w).cast("int"))
 
@@ -136,14 +139,22 @@ def second_category_insights(ranked: DataFrame) -> DataFrame:
 
 def film_popularity(facts: DataFrame) -> DataFrame:
     """Rental rows per film within its category.  Films never rented have no row."""
-    return customer_film_counts(facts).groupBy("film_id", "title", "name").agg(
-        F.sum("rentals").alias("total_rental_count")
-    )
+    return popularity_from_counts(customer_film_counts(facts))
+
+
+def popularity_from_counts(film_counts: DataFrame) -> DataFrame:
+    """``film_popularity`` from ``customer_film_counts``."""
+    return film_counts.groupBy("film_id", "title", "name").agg(F.sum("rentals").alias("total_rental_count"))
 
 
 def watched_films(facts: DataFrame) -> DataFrame:
     """Distinct (customer, film) pairs already rented."""
-    return customer_film_counts(facts).where(F.col("rentals") > 0).select("customer_id", "film_id").distinct()
+    return watched_from_counts(customer_film_counts(facts))
+
+
+def watched_from_counts(film_counts: DataFrame) -> DataFrame:
+    """``watched_films`` from ``customer_film_counts``."""
+    return film_counts.where(F.col("rentals") > 0).select("customer_id", "film_id").distinct()
 
 
 def film_recommendations(

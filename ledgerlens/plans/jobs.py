@@ -110,18 +110,24 @@ def game_market_dashboard_job(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def rental_campaign_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rental facts and category ranks (kept as reusable tables), both
-    category insights, film recommendations and the campaign rows.  Returns
-    the campaign rows."""
+    """Rental facts, per customer and film counts and category ranks (kept
+    as reusable tables), both category insights, film recommendations and
+    the campaign rows.  Returns the campaign rows."""
     out = _out(spark, "rental_campaign", out_dir)
     rental, inventory, film, renter = (read_table(spark, data_dir, t) for t in ("rental", "inventory", "film", "renter"))
     facts = _store(recommend.rental_facts(rental, inventory, film), out, "rental_facts")
-    ranked = _store(recommend.customer_category_rank(facts), out, "customer_category_rank")
+    # Ranks, popularity and watched films all derive from the per customer
+    # and film counts, stored once and far smaller than the facts.
+    counts = _store(recommend.customer_film_counts(facts), out, "customer_film_counts")
+    ranked = _store(recommend.category_rank_from_counts(counts), out, "customer_category_rank")
     first = _store(recommend.first_category_insights(ranked), out, "first_category_insights")
     second = _store(recommend.second_category_insights(ranked), out, "second_category_insights")
     recs = _store(
         recommend.film_recommendations(
-            recommend.top_categories(ranked, 2), recommend.film_popularity(facts), recommend.watched_films(facts), 3
+            recommend.top_categories(ranked, 2),
+            recommend.popularity_from_counts(counts),
+            recommend.watched_from_counts(counts),
+            3,
         ),
         out,
         "film_recommendations",
