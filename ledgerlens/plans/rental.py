@@ -84,6 +84,12 @@ def film_list_capitalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.film_list_capitalized(_t(spark, data_dir, "film"))
 
 
+def monthly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.monthly_store_sales(
+        _t(spark, data_dir, "payment"), _t(spark, data_dir, "rental"), _t(spark, data_dir, "inventory")
+    )
+
+
 def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.sales_by_store(
         _t(spark, data_dir, "payment"), _t(spark, data_dir, "rental"), _t(spark, data_dir, "inventory")
@@ -316,3 +322,11 @@ FROM film WHERE category_id IS NOT NULL
 """
 
 FILM_LIST_CAPITALIZED_SQL = FILM_LIST_SQL
+
+MONTHLY_STORE_SALES_SQL = """
+SELECT i.store_id, CAST(date_trunc('month', p.payment_date) AS DATE) AS month,
+       SUM(p.amount) AS total_sales, COUNT(DISTINCT p.rental_id) AS paid_rentals
+FROM payment p JOIN rental r ON r.rental_id = p.rental_id
+JOIN inventory i ON i.inventory_id = r.inventory_id
+GROUP BY 1, 2
+"""
