@@ -31,9 +31,11 @@ def _kept_status(status: Column, excluded: Sequence[str]) -> Column:
 
 
 def _sales_measures() -> list[Column]:
+    """Measures over ``kept_order_totals`` rows: revenue, mean item price and
+    distinct orders."""
     return [
-        F.sum("sale_price").alias("revenue"),
-        rounded_ratio(F.sum("sale_price"), F.count("sale_price"), 2, scale=2).alias("average_sales"),
+        F.sum("_revenue").alias("revenue"),
+        rounded_ratio(F.sum("_revenue"), F.sum("_priced_items"), 2, scale=2).alias("average_sales"),
         F.count_distinct("order_id").alias("order_count"),
     ]
 
@@ -53,6 +55,30 @@ def kept_order_items(
     return items.select("order_id", "sale_price").join(kept, "order_id")
 
 
+def kept_order_totals(
+    orders: DataFrame,
+    items: DataFrame,
+    start: str | dt.date = DEFAULT_START,
+    end: str | dt.date = DEFAULT_END,
+    excluded: Sequence[str] = EXCLUDED_STATUSES,
+) -> DataFrame:
+    """``kept_order_items`` summed per order before the join: item revenue
+    (``_revenue``) and priced items (``_priced_items``) per kept order row.
+
+    The items are reduced to one row per order on the map side, so the join
+    shuffles orders, not items, and an order with a huge number of items is
+    absorbed by partial aggregation instead of skewing the join.  Sums over
+    these rows equal sums over the items.
+    """
+    kept = orders.where(
+        utc_day_range(F.col("created_at"), start, end) & _kept_status(F.col("status"), excluded)
+    ).select("order_id", F.col("created_at").alias("order_created_at"))
+    per_order = items.groupBy("order_id").agg(
+        F.sum("sale_price").alias("_revenue"), F.count("sale_price").alias("_priced_items")
+    )
+    return per_order.join(kept, "order_id")
+
+
 def monthly_sales(
     orders: DataFrame,
     items: DataFrame,
@@ -64,7 +90,7 @@ def monthly_sales(
 
     ``average_sales`` is the mean per item, not per order, rounded to 2 places.
     """
-    rows = kept_order_items(orders, items, start, end, excluded)
+    rows = kept_order_totals(orders, items, start, end, excluded)
     return (
         rows.groupBy(F.date_format(utc_date(F.col("order_created_at")), "yyyy-MM").alias("order_month"))
         .agg(*_sales_measures())
@@ -85,7 +111,7 @@ def sales_overview(
     excluded: Sequence[str] = EXCLUDED_STATUSES,
 ) -> DataFrame:
     """``monthly_sales`` measures over the whole range: exactly one row."""
-    rows = kept_order_items(orders, items, start, end, excluded)
+    rows = kept_order_totals(orders, items, start, end, excluded)
     return rows.agg(*_sales_measures()).select(
         F.col("revenue").cast("decimal(22,2)").alias("revenue"),
         "average_sales",
