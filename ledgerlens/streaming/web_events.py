@@ -58,49 +58,54 @@ def read_event_stream(
 
 
 def _landed_days(spark: SparkSession, table_dir: str, days: list) -> DataFrame | None:
-    """Landed rows of the given event days, or None before the first landing."""
+    """Landed rows of the given event days (``None`` among them: events
+    without a time), or None before the first landing."""
     try:
         landed = spark.read.schema(LANDED_SCHEMA).parquet(table_dir)
     except AnalysisException:
         return None
-    months = sorted({d.replace(day=1) for d in days})
-    return landed.where(F.col(MONTH).isin(months) & F.col(DAY).isin(days))
+    known = sorted(d for d in days if d is not None)
+    months = sorted({d.replace(day=1) for d in known})
+    wanted = F.col(MONTH).isin(months) & F.col(DAY).isin(known) if known else F.lit(False)
+    if None in days:
+        wanted = wanted | (F.col(MONTH).isNull() & F.col(DAY).isNull())
+    return landed.where(wanted)
 
 
 def land_batch(batch: DataFrame, table_dir: str) -> list:
     """Append the rows of ``batch`` not yet in the landed table; return the
-    event days the batch touched."""
+    event days the batch touched.
+
+    The days come from a scan of the event time alone; the batch itself is
+    never cached, the full-row distinct runs once, in the writing query.
+    """
     spark = batch.sparkSession
+    days = [r[0] for r in batch.select(utc_date(F.col("created_at")).alias(DAY)).distinct().collect()]
+    if not days:
+        return []
     rows = (
         batch.select(*EVENT_COLUMNS)
         .distinct()
         .withColumn(DAY, utc_date(F.col("created_at")))
         .withColumn(MONTH, F.trunc(F.col(DAY), "month"))
     )
-    rows = rows.persist()
-    try:
-        days = [r[0] for r in rows.select(DAY).distinct().collect()]
-        if not days:
-            return []
-        landed = _landed_days(spark, table_dir, days)
-        fresh = rows
-        if landed is not None:
-            same = [rows[c].eqNullSafe(landed[c]) for c in [MONTH, DAY, *EVENT_COLUMNS]]
-            fresh = rows.join(landed, same, "left_anti")
-        # Ranges of event time per writer task: a busy day is split over
-        # several tasks instead of landing in one, each task writes to the
-        # few months its range covers, and rows stay ordered by day so that
-        # Parquet statistics let later batches skip the row groups of other days.
-        (
-            fresh.repartitionByRange(DAY, "created_at")
-            .sortWithinPartitions(DAY, "created_at")
-            .write.mode("append")
-            .partitionBy(MONTH)
-            .parquet(table_dir)
-        )
-        return days
-    finally:
-        rows.unpersist()
+    landed = _landed_days(spark, table_dir, days)
+    fresh = rows
+    if landed is not None:
+        same = [rows[c].eqNullSafe(landed[c]) for c in [MONTH, DAY, *EVENT_COLUMNS]]
+        fresh = rows.join(landed, same, "left_anti")
+    # Ranges of event time per writer task: a busy day is split over
+    # several tasks instead of landing in one, each task writes to the
+    # few months its range covers, and rows stay ordered by day so that
+    # Parquet statistics let later batches skip the row groups of other days.
+    (
+        fresh.repartitionByRange(DAY, "created_at")
+        .sortWithinPartitions(DAY, "created_at")
+        .write.mode("append")
+        .partitionBy(MONTH)
+        .parquet(table_dir)
+    )
+    return days
 
 
 def _run(query: StreamingQuery) -> None:

@@ -1,5 +1,6 @@
 """Stream jobs survive a restart and agree with the batch answer."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -50,3 +51,18 @@ def test_ingest_and_daily_counts_resume_without_loss_or_repeats(spark, odd, tmp_
     # A third run with nothing new changes nothing.
     web_events.ingest_web_events(stream(), out, ckpt)
     assert landed.count() == web_events.read_landed_events(spark, out).count()
+
+
+def test_event_without_time_lands_once(spark, tmp_path):
+    # Made-up events: one without a time, delivered in two batches.
+    cols = web_events.SHOP_WEB_EVENTS
+    rows = [
+        (1, 7, 1, "s1", None, "1.1.1.1", "C", "S", "1", "Chrome", "Email", "/cart", "cart"),
+        (2, 7, 2, "s1", dt.datetime(2022, 3, 1, 10), "1.1.1.1", "C", "S", "1", "Chrome", "Email", "/p", "purchase"),
+    ]
+    batch = spark.createDataFrame(rows, cols)
+    out = str(tmp_path / "events")
+    web_events.land_batch(batch, out)
+    web_events.land_batch(batch.union(batch), out)
+    landed = web_events.read_landed_events(spark, out)
+    assert diff(*spark_rows(landed), *spark_rows(batch)) is None
