@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import calendar_months_between, utc_day_range, utc_month
+from ledgerlens.functions.numeric import percent
 
 COHORT_START = "2019-01-01"
 COHORT_END = "2022-09-30"
@@ -70,3 +71,34 @@ def cohort_matrix(retention: DataFrame, max_offset: int = 12) -> DataFrame:
         .agg(F.first("cohort_users_percentage"))
     )
     return grid.select("cohort", *[F.col(str(k)).cast("double").alias(f"m{k}") for k in offsets])
+
+
+def returning_buyers(orders: DataFrame) -> DataFrame:
+    """Per UTC month: distinct buyers (orders of any status), how many of
+    them had ordered in an earlier month, and their percent of the month's
+    buyers (2 places).  Orders without a user or a time are left out.
+
+    Orders are first reduced to distinct (user, month) pairs with partial
+    aggregation, so a user with a huge number of orders contributes one row
+    per month; the first month per user is a grouped ``min`` joined back.
+    """
+    monthly = (
+        orders.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+        .select("user_id", utc_month(F.col("created_at")).alias("month"))
+        .distinct()
+    )
+    firsts = monthly.groupBy("user_id").agg(F.min("month").alias("_first"))
+    return (
+        monthly.join(firsts, "user_id")
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("buyers"),
+            F.count_if(F.col("month") > F.col("_first")).alias("returning_buyers"),
+        )
+        .select(
+            "month",
+            "buyers",
+            "returning_buyers",
+            percent(F.col("returning_buyers"), F.col("buyers"), 2).alias("returning_percentage"),
+        )
+    )

@@ -274,6 +274,10 @@ FROM r GROUP BY cohort
 """
 
 
+def returning_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.returning_buyers(_t(spark, data_dir, "shop_orders"))
+
+
 def approx_monthly_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_active_buyers(_t(spark, data_dir, "shop_orders"))
 
@@ -314,3 +318,17 @@ SELECT month, sessions, product_sessions, cart_sessions, purchase_sessions,
        ((2 * purchase_sessions * 10000 + sessions) // (2 * sessions)) / 100.0 AS purchase_rate
 FROM m
 """
+
+RETURNING_BUYERS_SQL = """
+WITH m AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month
+  FROM shop_orders WHERE user_id IS NOT NULL AND created_at IS NOT NULL),
+f AS (SELECT user_id, MIN(month) AS first_month FROM m GROUP BY 1),
+c AS (
+  SELECT m.month, CAST(COUNT(*) AS HUGEINT) AS buyers,
+         CAST(COUNT(*) FILTER (WHERE m.month > f.first_month) AS HUGEINT) AS returning_buyers
+  FROM m JOIN f ON f.user_id = m.user_id GROUP BY 1)
+SELECT month, CAST(buyers AS BIGINT) AS buyers, CAST(returning_buyers AS BIGINT) AS returning_buyers,
+       ((2 * returning_buyers * 10000 + buyers) // (2 * buyers)) / 100.0 AS returning_percentage
+FROM c
+"""
