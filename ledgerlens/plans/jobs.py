@@ -144,9 +144,16 @@ def rental_ledger_job(
     renter, rental, inventory, film, payment = (
         read_table(spark, data_dir, t) for t in ("renter", "rental", "inventory", "film", "payment")
     )
-    held = _store(ledger.inventory_held_by_customer(inventory, rental), out, "inventory_held_by_customer")
-    _store(ledger.film_in_stock(inventory, rental), out, "film_in_stock")
-    _store(ledger.film_not_in_stock(inventory, rental), out, "film_not_in_stock")
+    # The three stock tables only look at rentals not yet returned: read the
+    # rental table once for them and keep that small slice.
+    open_rentals = _store(
+        ledger.open_rentals(rental).select("rental_id", "rental_date", "inventory_id", "customer_id", "return_date"),
+        out,
+        "open_rentals",
+    )
+    held = _store(ledger.inventory_held_by_customer(inventory, open_rentals), out, "inventory_held_by_customer")
+    _store(ledger.film_in_stock(inventory, open_rentals), out, "film_in_stock")
+    _store(ledger.film_not_in_stock(inventory, open_rentals), out, "film_not_in_stock")
     balances = ledger.customer_balance(renter, rental, inventory, film, payment, as_of)
     snapshot = balances.join(ledger.copies_held(held), "customer_id", "left").select(
         "customer_id", "balance", F.coalesce(F.col("copies_held"), F.lit(0)).cast("long").alias("copies_held")

@@ -73,3 +73,16 @@ def test_sales_job_writes_breakdowns_equal_to_the_reports(spark, sf001, tmp_path
     for name in ("revenue_by_age_range", "revenue_by_country", "revenue_by_traffic_source"):
         written = spark.read.parquet(os.path.join(out, name))
         assert diff(*spark_rows(written), *spark_rows(getattr(shop, name)(spark, sf001))) is None, name
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_ledger_job_stock_tables_equal_the_reports(spark, data, tmp_path):
+    from ledgerlens.plans import jobs
+    from tests.frames import diff, spark_rows
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], data)
+    out = str(tmp_path / "ledger_job")
+    jobs.rental_ledger_job(spark, data_dir, out)
+    for name in ("inventory_held_by_customer", "film_in_stock", "film_not_in_stock"):
+        written = spark.read.parquet(os.path.join(out, name))
+        assert diff(*spark_rows(written), *spark_rows(getattr(rental, name)(spark, data_dir))) is None, name
