@@ -69,6 +69,12 @@ def missing_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def missing_from_profile(profile: DataFrame) -> DataFrame:
+    """``missing_counts`` from a stored ``table_profile``: rows minus
+    non-missing values, with no second pass over the table."""
+    return profile.select("column_name", (F.col("row_count") - F.col("non_null")).cast("long").alias("missing"))
+
+
 def drop_missing(df: DataFrame, subset: Iterable[str]) -> DataFrame:
     """Rows with no missing value in any of ``subset``."""
     keep = F.lit(True)

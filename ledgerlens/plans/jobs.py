@@ -85,8 +85,8 @@ def clean_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     out = _out(spark, "clean_sales", out_dir)
     raw = read_table(spark, data_dir, "game_sales")
-    _store(cleaning.table_profile(raw), out, "profile")
-    _store(cleaning.missing_counts(raw), out, "missing_counts")
+    profile = _store(cleaning.table_profile(raw), out, "profile")
+    _store(cleaning.missing_from_profile(profile), out, "missing_counts")
     typed = cleaning.cast_columns(cleaning.drop_missing(raw, cleaning.GAME_REQUIRED), {"year": "int"})
     _store(cleaning.value_counts(typed, "year", list(cleaning.GAME_EXCLUDED_YEARS)), out, "excluded_year_counts")
     cleaned = cleaning.exclude_values(typed, "year", list(cleaning.GAME_EXCLUDED_YEARS))

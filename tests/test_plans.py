@@ -86,3 +86,15 @@ def test_ledger_job_stock_tables_equal_the_reports(spark, data, tmp_path):
     for name in ("inventory_held_by_customer", "film_in_stock", "film_not_in_stock"):
         written = spark.read.parquet(os.path.join(out, name))
         assert diff(*spark_rows(written), *spark_rows(getattr(rental, name)(spark, data_dir))) is None, name
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_cleaning_job_missing_counts_equal_the_report(spark, data, tmp_path):
+    from ledgerlens.plans import jobs
+    from tests.frames import diff, spark_rows
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], data)
+    out = str(tmp_path / "clean_job")
+    jobs.clean_sales(spark, data_dir, out)
+    written = spark.read.parquet(os.path.join(out, "missing_counts"))
+    assert diff(*spark_rows(written), *spark_rows(games.missing_counts(spark, data_dir))) is None
