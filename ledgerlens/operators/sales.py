@@ -204,6 +204,32 @@ def category_profit(profit: DataFrame) -> DataFrame:
     )
 
 
+def category_return_rate(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product category: items sold (any status, any date), items with
+    status ``Returned`` and their percent (2 places).  Items of unknown
+    products count under a NULL category.
+
+    Items are counted per product on the map side before meeting the
+    product dimension, so a best-selling product is absorbed by partial
+    aggregation and the join carries one row per product.
+    """
+    per_product = items.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_items"), F.count_if(F.col("status") == "Returned").alias("_returned")
+    )
+    dims = products.select(F.col("id").alias("product_id"), "category")
+    return (
+        per_product.join(dims, "product_id", "left")
+        .groupBy("category")
+        .agg(F.sum("_items").alias("items"), F.sum("_returned").alias("returned_items"))
+        .select(
+            "category",
+            "items",
+            "returned_items",
+            percent(F.col("returned_items"), F.col("items"), 2).alias("return_percentage"),
+        )
+    )
+
+
 # Buyer age bands: (label, lowest age, first age past the band).  Ages outside
 # every band, NULL ages and ages under 12 fall into the catch-all label.
 AGE_BANDS = (

@@ -50,6 +50,10 @@ def category_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.category_profit(product_profit(spark, data_dir))
 
 
+def category_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.category_return_rate(_t(spark, data_dir, "shop_order_items"), _t(spark, data_dir, "shop_products"))
+
+
 def revenue_by_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue_by_age_range(_t(spark, data_dir, "shop_users"), _t(spark, data_dir, "shop_order_items"))
 
@@ -332,3 +336,14 @@ SELECT month, CAST(buyers AS BIGINT) AS buyers, CAST(returning_buyers AS BIGINT)
        ((2 * returning_buyers * 10000 + buyers) // (2 * buyers)) / 100.0 AS returning_percentage
 FROM c
 """
+
+CATEGORY_RETURN_RATE_SQL = """
+WITH c AS (
+  SELECT p.category, CAST(COUNT(*) AS HUGEINT) AS items,
+         CAST(COUNT(*) FILTER (WHERE i.status = 'Returned') AS HUGEINT) AS returned_items
+  FROM shop_order_items i LEFT JOIN shop_products p ON p.id = i.product_id
+  GROUP BY 1)
+SELECT category, CAST(items AS BIGINT) AS items, CAST(returned_items AS BIGINT) AS returned_items,
+       ((2 * returned_items * 10000 + items) // (2 * items)) / 100.0 AS return_percentage
+FROM c
+"""
