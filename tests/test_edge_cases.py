@@ -1,13 +1,14 @@
 """Small hand-built inputs for the rules that are easy to get wrong."""
 
 import datetime as dt
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import percent, rounded_ratio
 from ledgerlens.functions.ranking import number_in_order
-from ledgerlens.operators import calls, changes, cleaning, cohorts, ledger, recommend, sales
+from ledgerlens.operators import calls, catalog, changes, cleaning, cohorts, ledger, recommend, sales
 
 UTC = dt.timezone.utc
 ORDERS = ("order_id bigint, user_id bigint, status string, gender string, created_at timestamp, "
@@ -35,8 +36,6 @@ def test_rounded_ratio_is_exact_half_up(spark):
 
 
 def test_monthly_sales_counts_items_and_whole_last_day(spark):
-    from decimal import Decimal as D
-
     orders = spark.createDataFrame(
         [
             _order(1, "Complete", dt.datetime(2022, 9, 30, 23, 59, 59, tzinfo=UTC)),
@@ -69,8 +68,6 @@ def test_cart_abandonment_without_carts_is_null_and_can_be_negative(spark):
 
 
 def test_unknown_product_keeps_sales_and_ranks_last(spark):
-    from decimal import Decimal as D
-
     items = spark.createDataFrame(
         [_item(i, i, D("10.00"), product_id=1) for i in range(1, 4)] + [_item(9, 9, D("99.00"), product_id=404)],
         ITEMS,
@@ -138,8 +135,6 @@ def test_rewards_thresholds_must_be_positive(spark):
 
 
 def test_balance_counts_late_days_of_returns_after_as_of(spark):
-    from decimal import Decimal as D
-
     renter = spark.createDataFrame([(1,), (2,)], "customer_id bigint")
     rental = spark.createDataFrame(
         [
@@ -217,3 +212,38 @@ def test_number_in_order_is_consecutive_across_partitions(spark):
     out = number_in_order(df, "k", "n", start=101).collect()
     pairs = sorted((r.k, r.n) for r in out)
     assert [n for _, n in pairs] == list(range(101, 101 + 5000))
+
+
+def test_monthly_store_sales_splits_a_rental_paid_over_two_months(spark):
+    payment = spark.createDataFrame(
+        [(1, 1, 1, 10, D("1.00"), dt.datetime(2023, 1, 31, 23, 0)),
+         (2, 1, 1, 10, D("2.50"), dt.datetime(2023, 2, 1, 0, 30)),
+         (3, 2, 1, 11, D("4.00"), dt.datetime(2023, 2, 3)),
+         (4, 2, 1, None, D("9.00"), dt.datetime(2023, 2, 3)),
+         (5, 2, 1, 99, D("7.00"), dt.datetime(2023, 2, 3)),
+         (6, 2, 1, 11, D("0.50"), None)],
+        "payment_id bigint, customer_id bigint, staff_id bigint, rental_id bigint, amount decimal(5,2), "
+        "payment_date timestamp_ntz",
+    )
+    rental = spark.createDataFrame([(10, 100), (11, 101)], "rental_id bigint, inventory_id bigint")
+    inventory = spark.createDataFrame([(100, 1), (101, 2)], "inventory_id bigint, store_id bigint")
+    got = {(r.store_id, r.month): (r.total_sales, r.paid_rentals)
+           for r in catalog.monthly_store_sales(payment, rental, inventory).collect()}
+    assert got == {
+        (1, dt.date(2023, 1, 1)): (D("1.00"), 1),
+        (1, dt.date(2023, 2, 1)): (D("2.50"), 1),
+        (2, dt.date(2023, 2, 1)): (D("4.00"), 1),
+        (2, None): (D("0.50"), 1),
+    }
+
+
+def test_category_return_rate_counts_unknown_products_under_null(spark):
+    items = spark.createDataFrame(
+        [_item(1, 1, D("1.00"), "Returned", 1), _item(2, 1, D("1.00"), "Complete", 1),
+         _item(3, 2, D("1.00"), "Complete", 1), _item(4, 3, D("1.00"), "Returned", 7)],
+        ITEMS,
+    )
+    products = spark.createDataFrame([(1, "Jeans")], "id bigint, category string")
+    got = {r.category: (r.items, r.returned_items, r.return_percentage)
+           for r in sales.category_return_rate(items, products).collect()}
+    assert got == {"Jeans": (3, 1, 33.33), None: (1, 1, 100.0)}
