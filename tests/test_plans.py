@@ -98,3 +98,18 @@ def test_cleaning_job_missing_counts_equal_the_report(spark, data, tmp_path):
     jobs.clean_sales(spark, data_dir, out)
     written = spark.read.parquet(os.path.join(out, "missing_counts"))
     assert diff(*spark_rows(written), *spark_rows(games.missing_counts(spark, data_dir))) is None
+
+
+def test_monthly_sales_sums_items_per_order_before_the_join(spark, sf001):
+    # The item side reaches the join as one row per order.
+    plan = _plan(shop.monthly_sales(spark, sf001))
+    body = plan.split("\n\n")[0]
+    join_at = body.index("Join")
+    assert "HashAggregate" in body[join_at:]
+    assert "partial_sum(sale_price" in plan and "Keys [1]: [order_id" in plan
+
+
+def test_approximate_buyers_use_bounded_sketches(spark, sf001):
+    plan = _plan(shop.approx_monthly_active_buyers(spark, sf001))
+    assert "hllsketch" in plan.lower().replace("_", "")
+    assert "count(distinct" not in plan.lower()
