@@ -154,9 +154,11 @@ def refresh_daily_counts(spark: SparkSession, table_dir: str, counts_dir: str, d
     if not days:
         return
     landed = _landed_days(spark, table_dir, days)
+    # The counts are aggregated in parallel; only their rows, one per day,
+    # meet in the single task that writes the batch's file.
     (
         _daily_counts(landed)
-        .coalesce(1)
+        .repartition(1)
         .write.mode("overwrite")
         .parquet(os.path.join(counts_dir, f"batch_id={batch_id}"))
     )
