@@ -32,31 +32,22 @@ def local_session(
 
 
 def output_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs.
+    """Shared folder for job outputs, with its scheme.
 
     Uses the cluster's ``spark.checkpoint.dir`` (a folder every executor can
-    reach); when the session names none, the SQL warehouse folder.
+    reach); when the session names none, the SQL warehouse folder.  A warehouse
+    on the local disk only serves a local session: on a cluster every executor
+    would write to a disk of its own.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
+        if not context.master.split("[")[0] == "local" and (root.startswith("file:") or "://" not in root):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused output folder for one run of ``job``."""
     return os.path.join(output_root(spark), "ledgerlens", job, uuid.uuid4().hex)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; one under the output root is set only
-    when the session has none."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    path = os.path.join(output_root(spark), "ledgerlens", "_checkpoints")
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir()
