@@ -7,12 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import quality, simhash, toxicity
+from ledgerlens.llm import packing, quality, simhash, toxicity
+from ledgerlens.llm.archives import read_archives, write_archives
 from ledgerlens.llm.corpus import read, remainder, training_sample
+from ledgerlens.llm.licenses import find_licences
+from ledgerlens.llm.token_counts import count_tokens
+from ledgerlens.session import new_run_dir
 
 # Labelled documents a classifier learns from, at most.
 TOXICITY_SAMPLE = 10_000
 QUALITY_SAMPLE = 3_000
+SEQUENCE_TOKENS = 4096
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
@@ -56,3 +61,33 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     smallest id of its group of near duplicates."""
     groups = simhash.near_duplicates(read(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as tokens in sequences of at most 4096: where each piece
+    of a document lies, and a checksum of its token ids."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(read(spark, data_dir, "documents"), path, end_id=2, window=SEQUENCE_TOKENS)
+    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack(digests, SEQUENCE_TOKENS)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UTF-8 bytes and tokens of every document, and whether it exceeds 4096
+    tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counts = count_tokens(read(spark, data_dir, "documents"), path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences whose notices each document carries."""
+    return find_licences(read(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives and read back from there: size and
+    digest of each payload, and which page a repeated payload refers to."""
+    path = os.path.join(new_run_dir(spark, "archives"), "bundles")
+    write_archives(read(spark, data_dir, "pages"), path)
+    return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -10,7 +10,7 @@ import numpy as np
 # Words a worker remembers before it starts afresh; about 100 MB.
 REMEMBERED_WORDS = 500_000
 # Characters of text handled at once (a single longer text is one block).
-BLOCK_CHARS = 1 << 21
+BLOCK_CHARS = 1 << 20
 
 
 def blocks(texts: Sequence[str | bytes | None], size: int = BLOCK_CHARS) -> Iterator[list]:
@@ -29,19 +29,16 @@ def blocks(texts: Sequence[str | bytes | None], size: int = BLOCK_CHARS) -> Iter
 
 
 def look_up(words: list, known: dict, compute: Callable[[list], Iterable], limit: int = REMEMBERED_WORDS) -> list:
-    """The value of every word, computing each word not yet ``known`` once."""
-    new = set(words) - known.keys()
-    if new:
-        if len(known) + len(new) > limit:
+    """The value (never None) of every word, computing each word that is not
+    ``known`` once."""
+    found = list(map(known.get, words))
+    gaps = [i for i, value in enumerate(found) if value is None]
+    if gaps:
+        new = list({words[i] for i in gaps})
+        fresh = dict(zip(new, compute(new)))
+        for i in gaps:
+            found[i] = fresh[words[i]]
+        if len(known) + len(fresh) > limit:
             known.clear()
-            new = set(words)
-        ordered = list(new)
-        known.update(zip(ordered, compute(ordered)))
-    return list(map(known.__getitem__, words))
-
-
-def sum_runs(values: np.ndarray, lengths: Sequence[int]) -> np.ndarray:
-    """Sums of consecutive runs of ``values``; an empty run sums to 0."""
-    ends = np.cumsum(np.asarray(lengths, dtype=np.int64))
-    totals = np.concatenate(([0], np.cumsum(values)))
-    return totals[ends] - totals[ends - np.asarray(lengths, dtype=np.int64)]
+        known.update(fresh)
+    return found
