@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import packing, quality, simhash, toxicity
 from ledgerlens.llm.archives import read_archives, write_archives
 from ledgerlens.llm.corpus import read, remainder, training_sample
+from ledgerlens.llm.decontamination import find_leaks
+from ledgerlens.llm.language_model import score_documents
 from ledgerlens.llm.licenses import find_licences
+from ledgerlens.llm.spotsigs import compare_with_edits
 from ledgerlens.llm.token_counts import count_tokens
 from ledgerlens.session import new_run_dir
 
@@ -91,3 +94,22 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(new_run_dir(spark, "archives"), "bundles")
     write_archives(read(spark, data_dir, "pages"), path)
     return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a suffix tree and under word
+    frequencies, both learnt outside the held-out fifth."""
+    held_out = F.coalesce(remainder(F.col("doc_id"), 5) == 1, F.lit(False))
+    scores = score_documents(read(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that repeat benchmark items, and where."""
+    return find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spot signatures of every document, and how alike they stay when half of
+    its text is replaced."""
+    return compare_with_edits(read(spark, data_dir, "documents"))
