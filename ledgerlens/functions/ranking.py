@@ -28,48 +28,30 @@ def top_k_per_group(
     return df.withColumn(rank_col, fn().over(w)).where(F.col(rank_col) <= k)
 
 
-def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """Global top-k under a total order (``TakeOrderedAndProject``)."""
-    return df.orderBy(*order).limit(k)
-
-
-def ordered_list(value: Column, *order_keys: Column) -> Column:
-    """Aggregate: the values of a group as an array sorted by ``order_keys``.
-
-    Collects ``struct(keys..., value)`` and sorts the array, so the order is
-    total and repeatable whatever the arrival order of rows.
-    """
-    fields = [k.alias(f"k{i}") for i, k in enumerate(order_keys)] + [value.alias("v")]
-    return F.transform(F.array_sort(F.collect_list(F.struct(*fields))), lambda s: s["v"])
-
-
 def number_in_order(df: DataFrame, order_col: str, out_col: str, start: int | Column = 1) -> DataFrame:
-    """Consecutive numbers ``start, start+1, ...`` following ``order_col``.
+    """Consecutive numbers ``start, start+1, ...`` following ``order_col``, a
+    column of unique numbers.
 
     A plain ``row_number()`` over the whole table would run in a single task.
-    Instead the rows are range-partitioned by ``order_col``, sorted within each
-    partition and tagged with a per-partition position; a tiny table of
-    partition sizes gives each partition its running offset.  ``order_col``
-    must be unique.
+    Instead approximate quantiles cut the values into ranges, each range is
+    numbered on its own, and a table of range sizes (one row per range) gives
+    each range its offset.  The range of a row depends on its value alone, so
+    both passes agree however Spark lays out the rows.
     """
-    tagged = (
-        df.repartitionByRange(order_col)
-        .sortWithinPartitions(order_col)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_mid", 33))
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = sorted(set(df.approxQuantile(order_col, [i / ranges for i in range(1, ranges)], 0.2 / ranges))) if ranges > 1 else []
+    value = F.col(order_col).cast("double")
+    tagged = df.withColumn(
+        "_range", F.size(F.filter(F.lit(cuts), lambda cut: cut < value)) if cuts else F.lit(0)
+    )
+    offsets = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_offset")
     )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
     start_col = start if isinstance(start, Column) else F.lit(start)
+    number = F.row_number().over(Window.partitionBy("_range").orderBy(order_col)) - 1
     return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(out_col, (start_col + F.col("_offset") + F.col("_pos")).cast("long"))
-        .drop("_mid", "_part", "_pos", "_offset")
+        tagged.withColumn("_number", number)
+        .join(F.broadcast(offsets), "_range")
+        .withColumn(out_col, (start_col + F.col("_offset") + F.col("_number")).cast("long"))
+        .drop("_range", "_number", "_offset")
     )

@@ -31,10 +31,11 @@ def orphan_rows(child: DataFrame, parent: DataFrame, on: Mapping[str, str]) -> D
     """Child rows whose non-NULL reference matches no parent key.
 
     ``on`` maps child columns to parent columns.  A NULL reference is not an
-    orphan.  Only the distinct parent keys take part in the anti join.
+    orphan.  Only the parent's key columns take part in the anti join, read
+    straight from the table, so that Spark can split a key with very many rows.
     """
     child_cols = list(on)
-    parent_keys = parent.select(*[F.col(p).alias(c) for c, p in on.items()]).distinct()
+    parent_keys = parent.select(*[F.col(p).alias(c) for c, p in on.items()])
     present = F.lit(True)
     for c in child_cols:
         present = present & F.col(c).isNotNull()

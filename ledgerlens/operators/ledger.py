@@ -8,6 +8,7 @@ ids at once with joins and grouped aggregates; callers filter the result.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,34 +26,34 @@ def rewards_report(
     renter: DataFrame,
     min_monthly_purchases: int = 1,
     min_dollar_amount_purchased: float = 5.00,
-    as_of: str | dt.date = "2023-07-15",
+    as_of: str | dt.date | None = None,
 ) -> DataFrame:
-    """Customers who, in the calendar month before ``as_of``, made more than
+    """Customers who, in the calendar month before ``as_of`` (default today), made more than
     ``min_monthly_purchases`` payments totalling more than
     ``min_dollar_amount_purchased`` (both strict).  Rows carry the renter
     columns and ``count_rewardees``, the number of rows returned.
 
-    The count is a single number, taken with one aggregate action and added
-    as a literal, so the result is never gathered into one task.
+    The count is a one-row aggregate joined to every row, so building the
+    report starts no job and its rows are never gathered into one task.
     """
     if min_monthly_purchases <= 0:
         raise ValueError("min_monthly_purchases must be greater than 0")
     if min_dollar_amount_purchased <= 0:
         raise ValueError("min_dollar_amount_purchased must be greater than 0")
-    first, last = previous_month_bounds(as_of)
+    first, last = previous_month_bounds(as_of or dt.date.today())
     qualified = (
         payment.where(local_day_range(F.col("payment_date"), first, last))
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amount"))
         .where(
             (F.col("_n") > min_monthly_purchases)
-            & (F.col("_amount") > F.lit(str(min_dollar_amount_purchased)).cast("decimal(20,2)"))
+            & (F.col("_amount") > F.lit(Decimal(str(min_dollar_amount_purchased))))
         )
         .select("customer_id")
     )
     rewardees = renter.select(*RENTER_COLUMNS).join(qualified, "customer_id", "left_semi")
-    total = rewardees.count()
-    return rewardees.withColumn("count_rewardees", F.lit(total).cast("long"))
+    total = rewardees.agg(F.count(F.lit(1)).alias("count_rewardees"))
+    return rewardees.join(F.broadcast(total))
 
 
 def customer_balance(
@@ -61,13 +62,13 @@ def customer_balance(
     inventory: DataFrame,
     film: DataFrame,
     payment: DataFrame,
-    as_of: str | dt.datetime = "2023-12-31 00:00:00",
+    as_of: str | dt.datetime | None = None,
 ) -> DataFrame:
-    """What each customer owes at ``as_of``: the rental rate of every rental
+    """What each customer owes at ``as_of`` (default now): the rental rate of every rental
     made up to then, plus one unit per day returned past the allowed days,
     minus payments made up to then.  An unreturned rental adds no late fee;
     a return after ``as_of`` counts in full.  Missing parts are 0."""
-    cutoff = ntz_literal(as_of)
+    cutoff = ntz_literal(as_of or dt.datetime.now().replace(microsecond=0))
     terms = inventory.select("inventory_id", "film_id").join(
         film.select("film_id", "rental_rate", "rental_duration"), "film_id"
     )

@@ -104,9 +104,14 @@ def first_category_insights(ranked: DataFrame) -> DataFrame:
     category's renters (both computed over all ranks before filtering)."""
     totals = _customer_totals(ranked)
     firsts = ranked.where(F.col("category_rank") == 1)
+    standing = category_percentiles(ranked).select(
+        F.col("name").alias("_name"), F.col("rental_count").alias("_count"), "percentile"
+    )
+    # A category without a name is a category like any other.
+    same = F.col("name").eqNullSafe(F.col("_name")) & (F.col("rental_count") == F.col("_count"))
     return (
         firsts.join(totals, "customer_id")
-        .join(category_percentiles(ranked), ["name", "rental_count"])
+        .join(standing, same)
         .select(
             "customer_id",
             "name",

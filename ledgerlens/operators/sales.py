@@ -324,13 +324,12 @@ def validate_order_items(items: DataFrame, orders: DataFrame, products: DataFram
     matches no product.  Unknown products are still accepted, as reports
     keep their sales.
 
-    Only the distinct keys of orders and products meet the items, as two
-    left joins; the planner broadcasts them when their size allows.
+    Only the keys of orders and products, which must be unique, meet the
+    items, as two left joins; the planner broadcasts them when their size
+    allows, and splits keys with very many items when it does not.
     """
-    order_keys = orders.select("order_id").distinct().withColumn("_order_known", F.lit(True))
-    product_keys = (
-        products.select(F.col("id").alias("product_id")).distinct().withColumn("_product_known", F.lit(True))
-    )
+    order_keys = orders.select("order_id").withColumn("_order_known", F.lit(True))
+    product_keys = products.select(F.col("id").alias("product_id")).withColumn("_product_known", F.lit(True))
     checked = items.join(order_keys, "order_id", "left").join(product_keys, "product_id", "left")
     outcome = (
         F.when(F.col("_order_known").isNull(), F.lit("unknown_order"))

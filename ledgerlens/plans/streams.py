@@ -12,15 +12,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import new_run_dir
+from ledgerlens.sources.tables import is_folder, table_path
 from ledgerlens.streaming import web_events
 
-EVENT_FILE = "shop_web_events.parquet"
+EVENT_TABLE = "shop_web_events"
+
+
+def event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table as a stream, whether it is a folder of Parquet files or
+    a single file (which a stream only finds by name in its folder)."""
+    path = table_path(data_dir, EVENT_TABLE)
+    if is_folder(spark, path):
+        return web_events.read_event_stream(spark, path)
+    return web_events.read_event_stream(spark, data_dir, file_glob=os.path.basename(path))
 
 
 def web_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated landing of the web event log; returns the landed table."""
     run = new_run_dir(spark, "web_event_ingest")
-    events = web_events.read_event_stream(spark, data_dir, file_glob=EVENT_FILE)
+    events = event_stream(spark, data_dir)
     web_events.ingest_web_events(events, os.path.join(run, "events"), os.path.join(run, "_checkpoint"))
     return web_events.read_landed_events(spark, os.path.join(run, "events"))
 
@@ -28,7 +38,7 @@ def web_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def cart_abandonment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cart abandonment maintained from the event stream."""
     run = new_run_dir(spark, "cart_abandonment_stream")
-    events = web_events.read_event_stream(spark, data_dir, file_glob=EVENT_FILE)
+    events = event_stream(spark, data_dir)
     web_events.maintain_daily_abandonment(events, os.path.join(run, "state"), os.path.join(run, "_checkpoint"))
     return web_events.daily_abandonment(spark, os.path.join(run, "state"))
 

@@ -35,15 +35,18 @@ def read_csv_table(
     path: str,
     schema: T.StructType,
     missing_texts: Sequence[str] = (),
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a headed CSV export into ``schema``.
 
     Columns are matched by position under the header row.  Texts listed in
     ``missing_texts`` become NULL in every column before casting; values
-    that do not fit a column's type become NULL too.
+    that do not fit a column's type become NULL too.  With ``multi_line``
+    fields may hold line breaks, and one task reads each file; without it a
+    large file is split over many tasks.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.options(**CSV_OPTIONS).option("nullValue", _READ_NULL_MARKER).schema(text_schema).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).options(nullValue=_READ_NULL_MARKER, multiLine=multi_line).schema(text_schema).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
@@ -51,17 +54,19 @@ def read_csv_table(
             c = F.when(c.isin(*missing_texts), F.lit(None)).otherwise(c)
         if not isinstance(f.dataType, T.StringType):
             if isinstance(f.dataType, (T.IntegerType, T.LongType)):
-                c = c.try_cast("double").try_cast(f.dataType)
+                # Whole numbers are kept exactly; "2006.0" is read as 2006.
+                c = F.coalesce(c.try_cast(f.dataType), c.try_cast("double").try_cast(f.dataType))
             else:
                 c = c.try_cast(f.dataType)
         cols.append(c.alias(f.name))
     return raw.select(*cols)
 
 
-def read_positional(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+def read_positional(spark: SparkSession, path: str, names: Sequence[str], multi_line: bool = True) -> DataFrame:
     """Read a headed CSV by column position, naming the columns ``names``
-    whatever the header says (a spreadsheet range addressed by letter)."""
-    raw = spark.read.options(**CSV_OPTIONS).option("nullValue", _READ_NULL_MARKER).csv(path)
+    whatever the header says (a spreadsheet range addressed by letter).  ``multi_line`` as in
+    ``read_csv_table``."""
+    raw = spark.read.options(**CSV_OPTIONS).options(nullValue=_READ_NULL_MARKER, multiLine=multi_line).csv(path)
     if len(raw.columns) != len(names):
         raise ValueError(f"expected {len(names)} columns, found {len(raw.columns)}")
     return raw.toDF(*names)

@@ -28,9 +28,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Scan several tables at once, in the order given."""
-    return [read_table(spark, data_dir, n) for n in names]
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system Spark reaches."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(place)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, in any file system Spark reaches."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
 
 
 def store_table(df: DataFrame, path: str) -> DataFrame:
@@ -51,7 +59,7 @@ def register_tables(spark: SparkSession, data_dir: str, names: Sequence[str] | N
     ``names`` defaults to every known table that exists under ``data_dir``.
     Returns the names registered.
     """
-    wanted = list(names) if names is not None else [n for n in TABLES if os.path.exists(table_path(data_dir, n))]
+    wanted = list(names) if names is not None else [n for n in TABLES if path_exists(spark, table_path(data_dir, n))]
     for name in wanted:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
     return wanted

@@ -30,11 +30,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from ledgerlens.functions.dates import utc_date
 from ledgerlens.functions.numeric import percent
 from ledgerlens.sources.schemas import SHOP_WEB_EVENTS
+from ledgerlens.sources.tables import path_exists
 
 EVENT_COLUMNS = [f.name for f in SHOP_WEB_EVENTS.fields]
 DAY = "event_day"
@@ -45,25 +45,24 @@ LANDED_SCHEMA = T.StructType(
 
 
 def read_event_stream(
-    spark: SparkSession, source_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, file_glob: str | None = None, max_bytes_per_trigger: int = 10 << 30
 ) -> DataFrame:
     """Append stream of web events from Parquet files landing in ``source_dir``
-    (optionally only files matching ``file_glob``), with the declared schema."""
-    reader = spark.readStream.schema(SHOP_WEB_EVENTS)
+    (optionally only files matching ``file_glob``), with the declared schema.
+    A micro-batch takes whole files up to ``max_bytes_per_trigger``, so a large
+    backlog is landed in steps and a failure repeats only the last one."""
+    reader = spark.readStream.schema(SHOP_WEB_EVENTS).option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)
 
 
 def _landed_days(spark: SparkSession, table_dir: str, days: list) -> DataFrame | None:
     """Landed rows of the given event days (``None`` among them: events
     without a time), or None before the first landing."""
-    try:
-        landed = spark.read.schema(LANDED_SCHEMA).parquet(table_dir)
-    except AnalysisException:
+    if not path_exists(spark, table_dir):
         return None
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(table_dir)
     known = sorted(d for d in days if d is not None)
     months = sorted({d.replace(day=1) for d in known})
     wanted = F.col(MONTH).isin(months) & F.col(DAY).isin(known) if known else F.lit(False)
@@ -135,7 +134,9 @@ def ingest_web_events(
 
 
 def read_landed_events(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The landed table with the event columns only."""
+    """The landed table with the event columns only; empty before any landing."""
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], SHOP_WEB_EVENTS)
     return spark.read.schema(LANDED_SCHEMA).parquet(table_dir).select(*EVENT_COLUMNS)
 
 
@@ -181,8 +182,9 @@ def maintain_daily_abandonment(
 
 def daily_abandonment(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current daily cart abandonment from the maintained counts."""
-    counts = spark.read.schema("day date, carts bigint, purchases bigint, batch_id bigint").parquet(
-        os.path.join(state_dir, "daily_counts")
+    path, schema = os.path.join(state_dir, "daily_counts"), "day date, carts bigint, purchases bigint, batch_id bigint"
+    counts = spark.createDataFrame([], schema) if not path_exists(spark, path) else spark.read.schema(schema).parquet(
+        path
     )
     newest = counts.groupBy("day").agg(F.max_by(F.struct("carts", "purchases"), F.col("batch_id")).alias("_c"))
     return newest.select("day", "_c.carts", "_c.purchases").select(

@@ -29,7 +29,7 @@ def test_ingest_and_daily_counts_resume_without_loss_or_repeats(spark, odd, tmp_
 
     out, ckpt = str(tmp_path / "events"), str(tmp_path / "ckpt")
     state, ckpt2 = str(tmp_path / "state"), str(tmp_path / "ckpt2")
-    stream = lambda: web_events.read_event_stream(spark, str(src), max_files_per_trigger=1)
+    stream = lambda: web_events.read_event_stream(spark, str(src), max_bytes_per_trigger=1)
     web_events.ingest_web_events(stream(), out, ckpt)
     web_events.maintain_daily_abandonment(stream(), state, ckpt2)
 
