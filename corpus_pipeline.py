@@ -31,9 +31,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates.
 
-    Rows with equal ids are one document if they are equal in all columns, of
-    which one stays.  Of a group without any id, one row stays for each distinct
-    content.
+    Rows with one id (or without any) are one document: all of them go if one
+    of them repeats a document with a smaller id, and of equal rows one stays.
     """
     groups = stored(simhash.near_duplicates(docs, shingle_words=4, max_bits=4), "near_duplicates")
     dropped = stored(groups.where("doc_id <> component_id or (doc_id is null and component_id is not null)")
@@ -42,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "near_duplicates")
     if repeated.isEmpty():
         return kept
-    again = kept.join(repeated.withColumnRenamed("doc_id", "other"), F.col("doc_id").eqNullSafe(F.col("other")), "left_semi")
+    again = kept.join(repeated, kept["doc_id"].eqNullSafe(repeated["doc_id"]), "left_semi")
     return without(kept, repeated).unionByName(again.distinct())
 
 
@@ -60,7 +59,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose ``doc_id`` is not in ``ids``."""
-    return docs.join(ids.withColumnRenamed("doc_id", "other"), F.col("doc_id").eqNullSafe(F.col("other")), "left_anti")
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
 
 
 STAGES = [

@@ -109,7 +109,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = S
         spans = found if spans is None else spans.unionByName(found)
     spans = stored(spans.groupBy("id").agg(F.collect_set(F.struct("start", "length")).alias("spans")), "windows")
     windows = stored(
-        documents.join(spans, F.col("doc_id").eqNullSafe(F.col("id")))
+        documents.select("doc_id", "text").join(spans, F.col("doc_id").eqNullSafe(F.col("id")))
         .select("doc_id", "spans", split_words(F.col("text")).alias("words"))
         .select("doc_id", F.explode_outer(F.transform("spans", lambda s: F.struct(
             s["start"].alias("start"), F.slice("words", s["start"] + 1, s["length"]).alias("window")))).alias("w"))
