@@ -97,10 +97,14 @@ def train_toxicity(
             labels.append(int(label))
     if not docs:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0)
-    bucket, owner = ngram_buckets(list(index))
-    order = np.argsort(owner, kind="stable")
-    bucket = bucket[order].astype(np.int32)
-    counts = np.bincount(owner)
+    words, buckets, sizes = list(index), [], []
+    del index
+    for i in range(0, len(words), 20_000):
+        bucket, owner = ngram_buckets(words[i : i + 20_000])
+        buckets.append(bucket[np.argsort(owner, kind="stable")].astype(np.int32))
+        sizes.append(np.bincount(owner))
+    del words
+    bucket, counts = np.concatenate(buckets), np.concatenate(sizes)
     first = np.cumsum(counts) - counts
     label = np.array(labels)
     rng = np.random.default_rng(7)

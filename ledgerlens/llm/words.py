@@ -7,10 +7,10 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 
-# Words a worker remembers before it starts afresh; about 100 MB.
-REMEMBERED_WORDS = 500_000
+# Words a worker remembers before it starts afresh; about 30 MB.
+REMEMBERED_WORDS = 150_000
 # Characters of text handled at once (a single longer text is one block).
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
 
 
 def blocks(texts: Sequence[str | bytes | None], size: int = BLOCK_CHARS) -> Iterator[list]:
