@@ -79,8 +79,9 @@ def count_tokens(documents: DataFrame, model_path: str, sample_rows: int = 2_000
     The table of frequent words is taken from ``sample_rows`` texts and has at
     most ``frequent_words`` entries, whatever the size of the corpus.
     """
-    chosen = documents.where(F.length("text") <= 50_000).select("text").limit(sample_rows).toArrow().column(0).to_pylist()
-    frequent = frequent_lengths(chosen, model_path, frequent_words)
+    # take() reads the first files only until it has enough rows.
+    chosen = documents.where(F.length("text") <= 50_000).select("text").take(sample_rows)
+    frequent = frequent_lengths([row["text"] for row in chosen], model_path, frequent_words)
     return documents.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
