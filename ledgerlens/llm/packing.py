@@ -74,7 +74,7 @@ class WordIds:
                 split.append((stem.lower() if stem.isascii() else stem, word[len(stem) :]))
             else:
                 split.append((word, ""))
-        if len(self.parts) > 2 * REMEMBERED_WORDS:  # they cost more to encode than to keep
+        if len(self.parts) > 4 * REMEMBERED_WORDS:  # they cost more to encode than to keep
             self.parts = {"": b""}
         self.learn(list({part for pair in split for part in pair}.difference(self.parts)))
         return [self.parts[stem] + self.parts[rest] for stem, rest in split]
