@@ -82,9 +82,10 @@ def sync_updates(target: DataFrame, updates: DataFrame, key: str, null_safe: boo
 
     ``updates`` holds ``old_<col>`` and ``new_<col>`` for each target column.
     A changed row is replaced: its old key is removed and the new row put
-    under the new key.
+    under the new key.  An update of a key that the target lacks changes nothing.
     """
     cols = target.columns
+    updates = updates.join(target.select(F.col(key).alias(f"old_{key}")), f"old_{key}", "left_semi")
     is_changed = changed([F.col(f"old_{c}") for c in cols], [F.col(f"new_{c}") for c in cols], null_safe)
     changes = updates.where(is_changed).select(
         F.lit(1).cast("long").alias("seq"), F.lit(UPDATE).alias("op"),

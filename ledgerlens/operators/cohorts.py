@@ -36,8 +36,26 @@ def cohort_activity(
     )
 
 
+def cohort_months(
+    orders: DataFrame, start: str | dt.date = COHORT_START, end: str | dt.date = COHORT_END
+) -> DataFrame:
+    """``cohort_activity`` with one row per user and month instead of one per
+    order, which is all that retention needs: a user with very many orders meets
+    the join below with one row per month."""
+    monthly = (
+        orders.where(utc_day_range(F.col("created_at"), start, end))
+        .select("user_id", utc_month(F.col("created_at")).alias("_month"))
+        .distinct()
+    )
+    firsts = monthly.groupBy("user_id").agg(F.min("_month").alias("cohort"))
+    return monthly.join(firsts, "user_id").select(
+        "user_id", "cohort", calendar_months_between(F.col("_month"), F.col("cohort")).alias("month_since_first_order")
+    )
+
+
 def cohort_retention(activity: DataFrame) -> DataFrame:
-    """Active users per cohort and month offset over the cohort's size.
+    """Active users per cohort and month offset over the cohort's size, from
+    ``cohort_months`` or ``cohort_activity``.
 
     The cohort size is the count at offset 0, joined from the small
     per-cohort table rather than taken with a window over all offsets.

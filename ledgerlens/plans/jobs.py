@@ -71,7 +71,7 @@ def cohort_retention_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """Cohort retention table and its heat-map grid.  Returns the table."""
     out = _out(spark, "cohort_retention", out_dir)
     orders = read_table(spark, data_dir, "shop_orders")
-    retention = _store(cohorts.cohort_retention(cohorts.cohort_activity(orders)), out, "cohort_retention")
+    retention = _store(cohorts.cohort_retention(cohorts.cohort_months(orders)), out, "cohort_retention")
     _store(cohorts.cohort_matrix(retention), out, "cohort_matrix")
     return retention
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import utc_month
-from ledgerlens.operators import cohorts, growth, sales
+from ledgerlens.operators import cohorts, growth, journeys, sales
 from ledgerlens.sources.tables import read_table
 
 
@@ -87,7 +87,7 @@ def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.cohort_retention(cohort_activity(spark, data_dir))
+    return cohorts.cohort_retention(cohorts.cohort_months(_t(spark, data_dir, "shop_orders")))
 
 
 def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +102,14 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.session_funnel(_t(spark, data_dir, "shop_web_events"))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.products_bought_together(_t(spark, data_dir, "shop_order_items"))
+
+
+def purchase_source_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.purchase_source_paths(_t(spark, data_dir, "shop_web_events"))
+
+
 # ---------------------------------------------------------------------------
 # The same reports in SQL.  Instants are read in UTC; exact half-up rounding
 # of a ratio n/d is ((2*|n|*10^p + d) // (2*d)) / 10^p with a sign.
@@ -347,3 +355,25 @@ SELECT category, CAST(items AS BIGINT) AS items, CAST(returned_items AS BIGINT)
        ((2 * returned_items * 10000 + items) // (2 * items)) / 100.0 AS return_percentage
 FROM c
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH c AS (SELECT DISTINCT order_id, product_id FROM shop_order_items),
+p AS (SELECT product_id, COUNT(*) AS orders FROM c GROUP BY 1),
+t AS (SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders_together
+      FROM c a JOIN c b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, x.orders AS orders_a, y.orders AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT COUNT(DISTINCT order_id) FROM shop_order_items)
+         / (x.orders * y.orders) AS lift
+FROM t JOIN p x ON x.product_id = product_a JOIN p y ON y.product_id = product_b
+"""
+
+PURCHASE_SOURCE_PATHS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM shop_web_events WHERE user_id IS NOT NULL),
+p AS (SELECT row_number() OVER () AS n, * FROM e WHERE event_type = 'purchase'),
+o AS (SELECT p.n, p.traffic_source AS closing_source,
+             first(e.traffic_source ORDER BY e.created_at, e.id, e.traffic_source) AS opening_source
+      FROM p JOIN e ON e.user_id = p.user_id
+        AND e.created_at BETWEEN p.created_at - INTERVAL 720 HOUR AND p.created_at
+      GROUP BY 1, 2)
+SELECT opening_source, closing_source, COUNT(*) AS purchases FROM o GROUP BY 1, 2
+"""
