@@ -72,8 +72,12 @@ def weighted_similarity(left: Column, right: Column) -> Column:
     def numbered(hashes: Column) -> Column:
         return F.transform(hashes, lambda h, i: F.xxhash64(h, F.size(F.filter(F.slice(hashes, 1, i + 1), lambda x: x == h))))
 
-    left, right = numbered(left), numbered(right)
-    return F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
+    def jaccard(left: Column, right: Column) -> Column:
+        return F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
+
+    # Numbers only matter where a list repeats a shingle.
+    plain = (F.size(F.array_distinct(left)) == F.size(left)) & (F.size(F.array_distinct(right)) == F.size(right))
+    return F.when(plain, jaccard(left, right)).otherwise(jaccard(numbered(left), numbered(right)))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -113,7 +117,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = S
         .select("doc_id", "spans", split_words(F.col("text")).alias("words"))
         .select("doc_id", F.explode_outer(F.transform("spans", lambda s: F.struct(
             s["start"].alias("start"), F.slice("words", s["start"] + 1, s["length"]).alias("window")))).alias("w"))
-        .select("doc_id", "w.start", "w.window", fingerprint(F.col("w.window")).alias("print")),
+        .select("doc_id", "w.start", F.size("w.window").alias("length"), fingerprint(F.col("w.window")).alias("print"),
+                whole_shingles(shingles(F.col("w.window"))).alias("window_shingles")),
         "windows",
     )
 
@@ -129,11 +134,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = S
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
         .select("print", "item_id").distinct()
     )
+    # The pairs are small but take long to compare: a fixed number of partitions
+    # keeps them from being merged into few tasks.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         windows.join(near, "print").join(items.select("item_id", "item_shingles"), "item_id")
-        .withColumn("similarity", weighted_similarity(whole_shingles(shingles(F.col("window"))), F.col("item_shingles")))
+        .repartition(tasks, "doc_id", "start", "item_id")
+        .withColumn("similarity", weighted_similarity(F.col("window_shingles"), F.col("item_shingles")))
         .where(F.col("similarity") >= similarity)
         .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct("similarity", -F.col("start"), F.size("window").alias("length"))).alias("best"))
+        .agg(F.max(F.struct("similarity", -F.col("start"), "length")).alias("best"))
         .select("doc_id", "item_id", (-F.col("best.col2")).alias("start"), "best.length", "best.similarity")
     )
