@@ -19,12 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from ledgerlens.llm.corpus import stored
-from ledgerlens.llm.words import REMEMBERED_WORDS, blocks, look_up
-
-PUNCTUATION = ".,;:!?-)(\"*$%&#|"
+from ledgerlens.llm.words import REMEMBERED_WORDS, blocks
+
+LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+# Parts of a text that never share a token with their neighbours: letters, digits
+# and punctuation where what follows them cannot join them, else whatever is left
+# up to the next white space.
+PARTS = re.compile(
+    rf"[{LATIN}]++(?=[\x00-\x7f]|\Z)|[0-9](?=[\x00-\x7f]|\Z)|[!-&(-/:;=-@\[-`{{-~]++(?=[\sA-Za-z0-9]|\Z)|\S+"
+)
+LETTERS = re.compile(f"[{LATIN}]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 # Rests of one length that a single task numbers.
 LOT = 50_000
@@ -33,63 +40,47 @@ LOT = 50_000
 class WordIds:
     """Token ids of texts, as little-endian 32-bit bytes.
 
-    The vocabulary drops white space, and letters never share a token with the
-    punctuation after them.  So a text is encoded word by word, every word once,
-    and words made of letters are encoded many at a time: each ends where a
+    The vocabulary drops white space, and letters share no token with the
+    punctuation after them.  So a text is encoded part by part, and every part
+    once.  Parts made of letters are encoded many at a time: each ends where a
     token ends a word.
     """
 
     JOINED = 50
+    REMEMBERED = 3 * REMEMBERED_WORDS  # they cost more to encode than to keep
 
     def __init__(self, tokenizer_path: str):
         self.model = Tokenizer.from_file(tokenizer_path)
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.letters = Tokenizer(self.model.model)  # without the steps that lower-case letters do not need
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+        ])
+        self.known: dict[str, bytes] = {}
         vocabulary = self.model.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(self, model: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, parts: list[str]) -> None:
-        """Encode new words and add them to ``parts``."""
-        letters = [part for part in parts if part.isalpha()]
+    def learn(self, parts: set[str]) -> None:
+        """Encode new parts."""
+        letters = [part for part in parts if LETTERS.fullmatch(part)]
         groups = [letters[i : i + self.JOINED] for i in range(0, len(letters), self.JOINED)]
-        alone = [part for part in parts if not part.isalpha()]
-        for group, ids in zip(groups, self.encode([" ".join(group) for group in groups])):
-            cuts = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(cuts) == len(group):
-                whole, cuts = ids.tobytes(), (4 * cuts).tolist()
-                self.parts.update((word, whole[i:j]) for word, i, j in zip(group, [0, *cuts], cuts))
-            else:  # a letter whose lower case is more than letters
-                alone += group
-        self.parts.update((word, ids.tobytes()) for word, ids in zip(alone, self.encode(alone)))
-
-    def of_words(self, words: list[str]) -> list[bytes]:
-        split = []
-        for word in words:
-            stem = word.rstrip(PUNCTUATION)
-            if stem.isalpha() and stem.lower().isalpha():
-                split.append((stem.lower() if stem.isascii() else stem, word[len(stem) :]))
-            else:
-                split.append((word, ""))
-        if len(self.parts) > 2 * REMEMBERED_WORDS:  # they cost more to encode than to keep
-            self.parts = {"": b""}
-        self.learn(list({part for pair in split for part in pair}.difference(self.parts)))
-        return [self.parts[stem] + self.parts[rest] for stem, rest in split]
+        for group, ids in zip(groups, self.encode(self.letters, [" ".join(group).lower() for group in groups])):
+            joined, cuts = ids.tobytes(), (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            self.known.update(zip(group, [joined[i:j] for i, j in zip([0, *cuts], cuts)], strict=True))
+        others = list(parts.difference(letters))
+        self.known.update((part, ids.tobytes()) for part, ids in zip(others, self.encode(self.model, others)))
 
     def of_texts(self, texts: list[str]) -> Iterator[bytes]:
-        words, lengths = [], []
-        for text in texts:
-            # Some control characters are white space to Python only.
-            found = text.split() if text and not SEPARATORS.search(text) else []
-            words += found
-            lengths.append(len(found))
-        ids, start = look_up(words, self.words, self.of_words), 0
-        for text, length in zip(texts, lengths):
-            yield b"".join(ids[start : start + length]) if length or not text else self.encode([text])[0].tobytes()
-            start += length
+        # Some control characters are white space to Python only.
+        found = [PARTS.findall(text) if text and not SEPARATORS.search(text) else [] for text in texts]
+        if len(self.known) > self.REMEMBERED:
+            self.known = {}
+        self.learn(set().union(*found).difference(self.known))
+        for text, parts in zip(texts, found):
+            yield b"".join(map(self.known.__getitem__, parts)) if parts else self.encode(self.model, [text])[0].tobytes()
 
 
 _word_ids: dict[str, WordIds] = {}  # one per worker process and tokenizer, kept between tasks

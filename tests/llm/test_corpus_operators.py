@@ -127,6 +127,16 @@ def test_packing_places_every_token_once(spark, odd_docs, no_docs):
     assert packing.pack(packing.token_pieces(no_docs, path, 2, window), window).count() == 0
 
 
+def test_texts_encoded_by_parts_equal_whole_ones():
+    signs = ["a", "B", "éÉ", "İ", "Σ", "日本", "\u0301", "\u0338", "'", "'s", "'T", "<", "<|endoftext|>", "<|ENDOFTEXT|>", "|", "=",
+             ".", "’", "1", "٣", "½", " ", "\n", "\xa0", "\x01", "\x1c", "\0"]
+    path, rng = tokenizer("word_bpe_49k.json"), random.Random(3)
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 9))) for _ in range(20_000)]  # made up
+    known = packing.WordIds(path)
+    whole = known.model.encode_batch(texts, add_special_tokens=False)
+    assert list(known.of_texts(texts)) == [np.array(e.ids, "<u4").tobytes() for e in whole]
+
+
 def test_least_slack_equals_trying_everything():
     rng = random.Random(4)
     for _ in range(60):
