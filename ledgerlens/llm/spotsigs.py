@@ -3,10 +3,17 @@
 Very common words are anchors.  The first content words after an anchor form a
 chain, and the set of a text's chains is its fingerprint: it follows the running
 text and ignores lists, menus and other parts without common words.
+
+Similar fingerprints have similar lengths.  A search therefore deals them into
+bands of length and compares only within a band and with the next.  There it
+meets pairs through their rarest chains and drops those whose lengths, or whose
+places of the shared chain, leave too little in common.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +29,7 @@ ANCHORS = (
 ).split()
 # Ids that lie next to each other, in rows at the average density.
 NEIGHBOURS = 1_000
+SIMILARITY = 0.8
 
 
 def with_chains(df: DataFrame, text: Column, name: str) -> DataFrame:
@@ -54,6 +62,61 @@ def fingerprint_text(chains: Column) -> Column:
     return F.array_join(chains.cast("array<string>"), " ")
 
 
+def fingerprint_classes(documents: DataFrame) -> DataFrame:
+    """``class_id`` and ``chains`` of every distinct fingerprint of
+    ``documents`` (``doc_id``, ``text``), the id being the smallest of the
+    documents that have it (NULL if none of them has one).  Texts without chains
+    form one class."""
+    # Stored, as a filter on the chains would otherwise find them again for every word.
+    found = stored(with_chains(documents.select("doc_id", "text"), F.col("text"), "chains").select("doc_id", "chains"), "signatures")
+    return found.groupBy("chains").agg(F.min("doc_id").alias("class_id")).select("class_id", "chains")
+
+
+def similar_classes(classes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs of ``classes`` (as :func:`fingerprint_classes` returns them) whose
+    fingerprints are at least ``similarity`` alike: ``class_id``, ``other_id``
+    (the longer fingerprint, or either of equal lengths) and ``similarity``.
+
+    Fingerprints without chains are similar to nothing.  Copies are one class, so
+    the pairs grow with the texts that differ, not with their repeats.  A class
+    without an id is compared like any other.
+    """
+    sets = stored(
+        classes.where(F.size("chains") > 0)
+        .select("class_id", "chains", F.xxhash64("chains").alias("print"), F.size("chains").alias("length")),
+        "signatures",
+    )
+    postings = sets.select("print", "length", F.explode("chains").alias("chain"))
+    frequency = stored(postings.groupBy("chain").agg(F.count("*").alias("texts")), "signatures")
+    # Similar sets share one of their rarest chains; so many of them are enough.
+    enough = F.col("length") - F.ceil(F.col("length") * similarity - 1e-6) + 1
+    # One band holds lengths up to 1 / similarity times its least.
+    band = F.floor(F.log("length") / -math.log(similarity - 1e-6)) if similarity < 1 else F.col("length")
+    rare = stored(
+        postings.join(frequency, "chain")
+        .groupBy("print", "length").agg(F.array_sort(F.collect_list(F.struct("texts", "chain"))).alias("ordered"))
+        .select("print", "length", band.alias("band"), F.posexplode(F.slice("ordered", F.lit(1), enough.cast("int"))).alias("place", "entry"))
+        .select("print", "length", "band", "place", "entry.chain"),
+        "signatures",
+    )
+    longer = rare.select("band", "chain", *[F.col(c).alias(f"other_{c}") for c in ("print", "length", "place")])
+    shorter = rare.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
+    in_common = F.least(F.col("length") - F.col("place"), F.col("other_length") - F.col("other_place"))
+    needed = (F.col("length") + F.col("other_length")) * (similarity / (1 + similarity)) - 1e-6
+    candidates = (
+        shorter.join(longer, ["band", "chain"])
+        .where(F.struct("length", "print") < F.struct("other_length", "other_print"))
+        .where((F.col("length") >= F.col("other_length") * similarity - 1e-6) & (in_common >= needed))
+        .select("print", "other_print").distinct()
+    )
+    others = sets.select(F.col("print").alias("other_print"), F.col("class_id").alias("other_id"), F.col("chains").alias("other_chains"))
+    return (
+        candidates.join(sets, "print").join(others, "other_print")
+        .select("class_id", "other_id", likeness(F.col("chains"), F.col("other_chains")).alias("similarity"))
+        .where(F.col("similarity") >= similarity)
+    )
+
+
 def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
     """Adds ``next_<column>``: the value in the next row by ascending ``doc_id``;
     the first row follows the last.

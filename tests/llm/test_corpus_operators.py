@@ -251,3 +251,24 @@ def test_edits_are_compared_with_the_next_document(spark, odd_docs, no_docs, mon
     odd = spotsigs.compare_with_edits(odd_docs).collect()
     assert len(odd) == 8 and len({r.fingerprint for r in odd if r.doc_id in (1, 5)}) == 1
     assert spotsigs.compare_with_edits(no_docs).count() == 0
+
+
+def test_similar_fingerprints_equal_comparing_all(spark, odd_docs, no_docs):
+    rng, texts = random.Random(8), []
+    for i in range(12):  # made-up texts, each with copies that lose or change a few words
+        words = prose(100 + i, rng.choice([8, 40, 200])).split()
+        for changes in (0, 0, 1, 2, 5, 20):
+            copy = list(words)
+            for _ in range(changes):
+                copy[rng.randrange(len(copy))] = rng.choice(["the", "", "new" + str(rng.random())[2:6]])
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = spotsigs.fingerprint_classes(docs)
+    sets = {r.class_id: set(r.chains) for r in classes.collect() if r.chains}
+    for limit in (0.5, 0.8, 1.0):
+        expected = {frozenset(p) for p in combinations(sets, 2) if len(sets[p[0]] & sets[p[1]]) >= limit * len(sets[p[0]] | sets[p[1]])}
+        found = [frozenset((r.class_id, r.other_id)) for r in spotsigs.similar_classes(classes, limit).collect()]
+        assert len(found) == len(set(found)) and set(found) == expected
+        assert expected or limit == 1
+    assert spotsigs.similar_classes(spotsigs.fingerprint_classes(odd_docs)).count() == 0
+    assert spotsigs.similar_classes(spotsigs.fingerprint_classes(no_docs)).count() == 0
