@@ -1,8 +1,10 @@
 """Licence notices in texts, recognised by their sentences.
 
-A text is cut into sentences, each sentence is normalised and replaced by the
-identifier of the licence sentence it equals, and the sequence of identifiers is
-matched against rules: the sentences of a notice in their order.
+A text is normalised to words and the places where a sentence may begin or end.
+Each licence sentence that stands between two such places is replaced by its
+identifier, and the sequence of identifiers is matched against rules: the
+sentences of a notice in their order.  Line breaks, colons and abbreviations
+within a licence sentence do not matter, so wrapped notices are found as well.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ NOTICES = [
     ]),
     ("Apache-2.0", ["licensed under the apache license version 2 0"]),
     ("Apache-2.0", [
-        "licensed under the apache license version 2 0 the license",
-        "you may not use this file except in compliance with the license",
+        "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the "
+        "license",
     ]),
     ("BSD-3-Clause", ["released under the bsd 3 clause license"]),
     ("BSD-3-Clause", [
@@ -57,19 +59,23 @@ NOTICES = [
     ],
 ]
 SENTENCES = sorted({sentence for _, notice in NOTICES for sentence in notice})
-SENTENCE_ENDS = r"(?<=[.!?:])\s+|\n+"
+# White space after these signs may end a sentence, as may any line break.
+SENTENCE_ENDS = r"(?<=[.!?:;)])\s+"
+# The longest first: a wrapped notice may break where a shorter sentence ends.
+LICENCE_SENTENCE = (
+    r"(?<![^\n]) *(?:"
+    + "|".join(s.replace(" ", r"[ \n]+") for s in sorted(SENTENCES, key=len, reverse=True))
+    + r")(?= *(?:\n|\z))"
+)
 
 
 def licence_sentences(text: Column) -> Column:
     """Identifiers of the licence sentences of a text in their order, as an
-    array; other sentences are left out.  Line breaks within a sentence of a
-    notice that is wrapped do not end it unless a full line matches."""
+    array; other sentences are left out."""
     known = F.create_map(*[F.lit(x) for i, sentence in enumerate(SENTENCES) for x in (sentence, i)])
-    longest = max(map(len, SENTENCES)) * 2
-    shortest = min(map(len, SENTENCES))
-    sentences = F.filter(F.split(text, SENTENCE_ENDS), lambda s: F.length(s).between(shortest, longest))
-    plain = F.transform(sentences, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    return F.filter(F.transform(plain, lambda s: F.element_at(known, s)), lambda i: i.isNotNull())
+    plain = F.regexp_replace(F.regexp_replace(F.lower(text), SENTENCE_ENDS, "\n"), r"[^a-z0-9\n]+", " ")
+    found = F.regexp_extract_all(plain, F.lit(LICENCE_SENTENCE), F.lit(0))
+    return F.transform(found, lambda s: F.element_at(known, F.trim(F.regexp_replace(s, r"[ \n]+", " "))))
 
 
 def find_licences(documents: DataFrame) -> DataFrame:

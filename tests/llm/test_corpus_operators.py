@@ -4,6 +4,7 @@ import json
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -188,6 +189,37 @@ def test_licence_notices(spark, odd_docs, no_docs):
     assert licenses.find_licences(no_docs).count() == 0
 
 
+PUBLISHED_NOTICES = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.""",
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+}
+
+
+def test_published_notices_are_found_however_they_are_wrapped(spark):
+    rows = []
+    for name, notice in PUBLISHED_NOTICES.items():
+        text = "Copyright (c) 2020 A. Holder\n\n" + notice + "\n\nMore words."
+        rows.append((name, text))
+        for width in (40, 46, 72, 80):
+            lines = [line for part in text.split("\n") for line in textwrap.wrap(part, width) or [""]]
+            rows += [(name, "\n".join(lines)), (name, "\r\n".join(lines)), (name, "/*\n" + "\n".join(" * " + line for line in lines) + "\n */")]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    assert [(r.doc_id, r.licenses, r.notices) for r in licenses.find_licences(docs).collect()] == [(name, [name], 1) for name, _ in rows]
+
+
 def test_suffix_tree_is_a_distribution_and_knows_the_language(spark, odd_docs, no_docs):
     texts = [(i, prose(i, 200, 6)) for i in range(60)]
     docs = spark.createDataFrame([*texts, (1001, texts[11][1][::-1])], "doc_id long, text string")
