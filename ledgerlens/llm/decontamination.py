@@ -2,18 +2,14 @@
 
 Documents are compared with benchmark items window by window, each window as
 long as an item.  A window can only be similar to an item if it shares a shingle
-with it, which also tells where such a window starts.  These windows and the
-items get SimHash fingerprints over their words.  A fingerprint is cut into four
-blocks; two fingerprints within the radius differ by at most a quarter of it in
-some block, so an index of every item's blocks with all their close variants
-finds each of them.  The pairs found are verified by the exact weighted
-similarity of their shingles.
+with it, which also tells where such a window starts.  A document that holds too
+few shingles of an item for any window to reach the similarity asked for is left
+out; all other windows are verified by the exact weighted similarity of their
+shingles, so no passage above the limit is missed.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +17,6 @@ from ledgerlens.llm.corpus import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Fingerprints of a window and an item whose shingles are 0.8 alike differ in
-# about 6 of 64 bits.
-RADIUS = 11
-BLOCKS = 4
-BLOCK_BITS = 64 // BLOCKS
 # Shingles of benchmark items that are broadcast at once, about 10 MB.
 BROADCAST_SHINGLES = 200_000
 
@@ -46,25 +37,6 @@ def whole_shingles(hashes: Column) -> Column:
     return F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - SHINGLE_WORDS + 1, F.lit(0)))
 
 
-def fingerprint(words: Column) -> Column:
-    """SimHash of the words: bit b is set if most of their hashes have it."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-
-    def bit(value: int) -> Column:
-        ones = F.size(F.filter(hashes, lambda h: h.bitwiseAND(F.lit(value)) != 0))
-        return F.when(ones * 2 > F.size(words), F.lit(value)).otherwise(F.lit(0)).cast("long")
-
-    bits = [bit(1 << b) for b in range(63)] + [bit(-(1 << 63))]
-    while len(bits) > 1:
-        bits = [a.bitwiseOR(b) for a, b in zip(bits[::2], bits[1::2])]
-    return bits[0]
-
-
-def blocks(print_: Column) -> list[Column]:
-    """The blocks of a fingerprint, as numbers."""
-    return [F.shiftrightunsigned(print_, BLOCK_BITS * i).bitwiseAND((1 << BLOCK_BITS) - 1) for i in range(BLOCKS)]
-
-
 def weighted_similarity(left: Column, right: Column) -> Column:
     """Jaccard similarity of two shingle lists in which repeats count: each
     occurrence is a member of its own, numbered among its equals."""
@@ -98,47 +70,42 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = S
     )
     total = items.agg(F.sum(F.size("item_shingles"))).first()[0] or 0
     parts = total // BROADCAST_SHINGLES + 1
-    places = items.select(F.size("words").alias("length"), F.posexplode("item_shingles").alias("place", "shingle")).distinct()
+    places = items.select("item_id", F.posexplode("item_shingles").alias("place", "shingle"))
     hashed = documents.select("doc_id", split_words(F.col("text")).alias("words")).select(
         "doc_id", shingles(F.col("words")).alias("hashes")
     )
     # The outer form keeps the optimizer from testing the size of the array in a
     # filter of its own, which would split the text again for every word.
     hits = hashed.select("doc_id", F.posexplode_outer("hashes").alias("at", "shingle"))
-    spans = None
+    shared = None
     for part in range(parts):  # one, unless the benchmark is very large
         known = places.where(F.pmod("shingle", F.lit(parts)) == part)
         start = F.greatest(F.col("at") - F.col("place"), F.lit(0))
-        found = hits.join(F.broadcast(known), "shingle").select(F.col("doc_id").alias("id"), start.alias("start"), "length")
-        spans = found if spans is None else spans.unionByName(found)
-    spans = stored(spans.groupBy("id").agg(F.collect_set(F.struct("start", "length")).alias("spans")), "windows")
-    windows = stored(
-        documents.select("doc_id", "text").join(spans, F.col("doc_id").eqNullSafe(F.col("id")))
-        .select("doc_id", "spans", split_words(F.col("text")).alias("words"))
-        .select("doc_id", F.explode_outer(F.transform("spans", lambda s: F.struct(
-            s["start"].alias("start"), F.slice("words", s["start"] + 1, s["length"]).alias("window")))).alias("w"))
-        .select("doc_id", "w.start", F.size("w.window").alias("length"), fingerprint(F.col("w.window")).alias("print"),
-                whole_shingles(shingles(F.col("w.window"))).alias("window_shingles")),
+        found = hits.join(F.broadcast(known), "shingle").select("doc_id", "item_id", "at", start.alias("start"))
+        shared = found if shared is None else shared.unionByName(found)
+    # A window has at most as many shingles in common with an item as its
+    # document has places with a shingle of the item.
+    sizes = items.select("item_id", F.size("words").alias("length"), F.size("item_shingles").alias("n")).distinct()
+    spans = stored(
+        shared.groupBy("doc_id", "item_id").agg(F.collect_set("at").alias("places"), F.collect_set("start").alias("starts"))
+        .join(sizes, "item_id").where(F.size("places") >= F.col("n") * similarity - 1e-6)
+        .groupBy(F.col("doc_id").alias("id"))
+        .agg(F.collect_list(F.struct("item_id", "length", "starts")).alias("spans")),
         "windows",
     )
-
-    reach = RADIUS // BLOCKS
-    variants = [sum(1 << b for b in chosen) for n in range(reach + 1) for chosen in combinations(range(BLOCK_BITS), n)]
-    index = items.select("item_id", "item_shingles", fingerprint(F.col("words")).alias("item_print"))
-    entries = index.select("item_id", "item_print", F.posexplode(F.array(*blocks(F.col("item_print")))).alias("block", "value")).select(
-        "item_id", "item_print", "block", F.explode(F.transform(F.lit(variants), lambda v: v.bitwiseXOR(F.col("value")))).alias("value")
-    )
-    probes = windows.select("print", F.posexplode(F.array(*blocks(F.col("print")))).alias("block", "value")).distinct()
-    near = (
-        probes.join(entries, ["block", "value"])
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .select("print", "item_id").distinct()
-    )
-    # The pairs are small but take long to compare: a fixed number of partitions
-    # keeps them from being merged into few tasks.
+    # Stored, so that a text is split once and not for every window.
+    tainted = stored(hashed.join(spans, F.col("doc_id").eqNullSafe(F.col("id"))).select("doc_id", "hashes", "spans"), "windows")
+    # The windows are small but take long to compare: a fixed number of
+    # partitions keeps them from being merged into few tasks.
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    length = F.least(F.col("span.length"), F.size("hashes") - F.col("start"))
+    window_shingles = F.slice("hashes", F.col("start") + 1, F.greatest(length - SHINGLE_WORDS + 1, F.lit(0)))
     return (
-        windows.join(near, "print").join(items.select("item_id", "item_shingles"), "item_id")
+        tainted.select("doc_id", "hashes", F.explode("spans").alias("span"))
+        .select("doc_id", "hashes", "span", F.explode("span.starts").alias("start"))
+        .where(F.col("start") < F.size("hashes"))
+        .select("doc_id", "span.item_id", "start", length.alias("length"), window_shingles.alias("window_shingles"))
+        .join(items.select("item_id", "item_shingles"), "item_id")
         .repartition(tasks, "doc_id", "start", "item_id")
         .withColumn("similarity", weighted_similarity(F.col("window_shingles"), F.col("item_shingles")))
         .where(F.col("similarity") >= similarity)

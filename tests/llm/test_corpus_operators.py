@@ -178,6 +178,20 @@ def test_leaks_are_found_exactly_and_nearly(spark, odd_docs, no_docs):
     assert decontamination.find_leaks(no_docs, benchmark).count() == decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_every_copy_above_the_limit_is_found(spark):
+    items, copies = [], []
+    for i in range(150):  # made-up items, and copies with six of 59 words replaced at an edge or one in the middle
+        words = prose(500 + i, 59, 6).split()
+        new = [f"new{i}x{k}" for k in range(6)]
+        items.append((i, " ".join(words)))
+        for copy in (words[:-6] + new, new + words[6:], words[:28] + new[:1] + words[29:]):
+            copies.append((i, " ".join(copy)))
+    found = decontamination.find_leaks(spark.createDataFrame(copies, "doc_id long, text string").withColumn(
+        "doc_id", F.concat_ws("-", "doc_id", F.crc32("text"))), spark.createDataFrame(items, "item_id long, text string")).collect()
+    expected = Counter({i: 3 for i, _ in items})
+    assert Counter(r.item_id for r in found if r.doc_id.startswith(f"{r.item_id}-")) == expected and len(found) == 450
+
+
 def test_licence_notices(spark, odd_docs, no_docs):
     mit = ". ".join(next(n for name, n in licenses.NOTICES if name == "MIT" and len(n) == 2)) + "."
     texts = ["Words here.\nReleased under the MIT License.\nMore words.", mit.upper(), "The license of the MIT.",
