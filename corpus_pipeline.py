@@ -29,25 +29,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates.
-
-    Rows with one id (or without any) are one document: all of them go if one
-    of them repeats a document with a smaller id, and of equal rows one stays.
-    """
-    groups = stored(simhash.near_duplicates(docs, shingle_words=4, max_bits=4), "near_duplicates")
-    dropped = stored(groups.where("doc_id <> component_id or (doc_id is null and component_id is not null)")
-                     .select("doc_id").distinct(), "near_duplicates")
-    kept = without(docs, dropped)
-    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "near_duplicates")
-    if repeated.isEmpty():
-        return kept
-    again = kept.join(repeated, kept["doc_id"].eqNullSafe(repeated["doc_id"]), "left_semi")
-    return without(kept, repeated).unionByName(again.distinct())
+    """One row of each group of near duplicates: that with the smallest id, or
+    any without an id if no row of the group has one."""
+    rows = numbered(docs)
+    # Rows without an id come last; the number tells rows with one id apart.
+    missing = F.col("document.doc_id").isNull().alias("missing")
+    key = F.struct(missing, F.col("document.doc_id").alias("doc_id"), "row").alias("doc_id")
+    groups = simhash.near_duplicates(rows.select(key, "document.text"), shingle_words=4, max_bits=4)
+    return without(rows, stored(groups.where("doc_id <> component_id").select("doc_id.row"), "near_duplicates"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rows that repeat no benchmark item."""
-    return without(docs, stored(find_leaks(docs, read(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "leaks"))
+    rows = numbered(docs)
+    leaks = find_leaks(rows.select(F.col("row").alias("doc_id"), "document.text"), read(spark, sf_dir, "benchmark"))
+    return without(rows, stored(leaks.select(F.col("doc_id").alias("row")).distinct(), "leaks"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +53,16 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32")), SEQUENCE_TOKENS)
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is not in ``ids``."""
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``document``, with a number of its own in ``row``:
+    ids may be missing or repeated.  Stored, so that the numbers stay the same
+    each time the rows are read."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents of numbered ``rows`` whose number is not in ``dropped``."""
+    return rows.join(dropped, "row", "left_anti").select("document.*")
 
 
 STAGES = [
