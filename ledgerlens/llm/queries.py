@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import packing, quality, simhash, toxicity
+from ledgerlens.llm.alignment import align_tokenizers
 from ledgerlens.llm.archives import read_archives, write_archives
 from ledgerlens.llm.corpus import read, remainder, training_sample
 from ledgerlens.llm.decontamination import find_leaks
+from ledgerlens.llm.hard_negatives import hard_negatives
 from ledgerlens.llm.language_model import score_documents
 from ledgerlens.llm.licenses import find_licences
+from ledgerlens.llm.shingle_join import similar_documents
 from ledgerlens.llm.spotsigs import compare_with_edits
 from ledgerlens.llm.token_counts import count_tokens
 from ledgerlens.session import new_run_dir
@@ -113,3 +116,21 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot signatures of every document, and how alike they stay when half of
     its text is replaced."""
     return compare_with_edits(read(spark, data_dir, "documents"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector.  A seventh of the labels is moved
+    on by one first, so that some positives are as far away as negatives."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(read(spark, data_dir, "embeddings").withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer line up in every document."""
+    a, b = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokenizers(read(spark, data_dir, "documents"), a, b)
+
+
+def similar_shingle_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return similar_documents(read(spark, data_dir, "documents"), shingle_words=5, percent=80)
