@@ -28,8 +28,8 @@ from ledgerlens.llm.words import REMEMBERED_WORDS, blocks
 
 # Shingles are counted in so many buckets; the table of counts has this fixed size.
 BUCKET_BITS = 18
-# Entries of each index list that all others are compared with in the first round.
-PIVOTS = 16
+# Each round compares so many times more entries of a list with all others.
+GROWTH = 16
 
 
 # Each byte's share in the hash of a word; white space has none.
@@ -198,12 +198,22 @@ def candidates(lists: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets are similar enough.  Only sets of pairs are moved."""
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set_id"))
+    # A set that several rows bring counts once.
+    both = sets.join(ends, "set_id").groupBy("a", "b").agg(F.collect_set("shingles").alias("sets"))
+    left, right = F.col("sets")[0], F.col("sets")[1]
+    shared = F.size(F.array_intersect(left, right))
+    return both.where((100 + percent) * shared >= percent * (F.size(left) + F.size(right))).select("a", "b")
+
+
 def similar_links(documents: DataFrame, described: DataFrame, size: int, percent: int, uses: np.ndarray) -> DataFrame:
     """Classes of linked sets: ``node`` (a set) and ``root`` (its class).
 
     Every round compares some entries of each list, the pivots, with the rest of
     it and removes them.  Lists whose entries have all come into one class are
-    done.  Each round takes four times as many pivots as the one before.
+    done.  The first round takes one pivot per list, each further one many more.
     """
     # A list with one set holds no pair.  Common shingles are kept unseen, so that no task holds a very long list.
     part = Window.partitionBy("shingle", F.when(F.col("common"), F.col("set_id")))
@@ -218,37 +228,30 @@ def similar_links(documents: DataFrame, described: DataFrame, size: int, percent
     owners = described.join(listed, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("owner")).select("owner").distinct()
     sets = stored(
         whole_sets(documents.join(owners, F.col("doc_id").eqNullSafe(F.col("owner")), "left_semi"), size)
-        .join(listed, "set_id", "left_semi").dropDuplicates(["set_id"]),
+        .join(listed, "set_id", "left_semi"),
         "shingle_sets",
     )
-    links, pivots_per_list = None, PIVOTS
+    classes = links = stored(lists.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0), "shingle_links")
+    classes, pivots_per_list = classes.toDF("node", "root"), 1
     while not lists.isEmpty():
-        lot = F.pmod(F.xxhash64("set_id"), F.lit(pivots_per_list))
-        dealt = lists.withColumn("lot", lot)
+        dealt = lists.withColumn("lot", F.pmod(F.xxhash64("set_id"), F.lit(pivots_per_list)))
         pivots = dealt.groupBy("shingle", "lot").agg(
             F.min(F.struct(F.xxhash64("set_id").alias("order"), "set_id", "size", "place", "class")).alias("pivot")
         )
-        pairs = candidates(lists, pivots, percent)
-        shared = F.size(F.array_intersect("left", "right"))
-        checked = (
-            pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b")
-            .where((100 + percent) * shared >= percent * (F.size("left") + F.size("right")))
-            .select("a", "b")
-        )
-        new = stored(checked, "shingle_links")
-        links = new if links is None else links.unionByName(new)
-        classes = stored(connected_components(links), "shingle_classes")
-        rest = (
+        new = stored(checked(stored(candidates(lists, pivots, percent), "shingle_pairs"), sets, percent), "shingle_links")
+        if not new.isEmpty():
+            links = links.unionByName(new)
+            classes = stored(connected_components(links), "shingle_classes")
+        rest = stored(
             dealt.join(pivots, ["shingle", "lot"]).where("set_id <> pivot.set_id").drop("lot", "pivot", "class")
             .join(classes, F.col("set_id") == F.col("node"), "left")
-            .select("shingle", "set_id", "size", "place", F.coalesce("root", "set_id").alias("class"))
+            .select("shingle", "set_id", "size", "place", F.coalesce("root", "set_id").alias("class")),
+            "shingle_lists",
         )
-        rest = stored(rest, "shingle_lists")
         open_lists = rest.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
         lists = stored(rest.join(open_lists, "shingle", "left_semi"), "shingle_lists")
-        pivots_per_list *= 4
-    return classes if links is not None else described.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).limit(0)
+        pivots_per_list *= GROWTH
+    return classes
 
 
 def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
