@@ -47,7 +47,7 @@ class WordIds:
     """
 
     JOINED = 50
-    REMEMBERED = 3 * REMEMBERED_WORDS  # they cost more to encode than to keep
+    REMEMBERED = 2 * REMEMBERED_WORDS  # they cost more to encode than to keep
 
     def __init__(self, tokenizer_path: str):
         self.model = Tokenizer.from_file(tokenizer_path)
@@ -104,7 +104,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, window:
         word_ids = _word_ids[tokenizer_path]
         for part in parts:
             first = 0
-            for block in blocks(part.column(1).to_pylist()):
+            for block in blocks(text.as_py() for text in part.column(1)):  # not the whole batch at once
                 rows, starts, ids, totals = [], [], [], []
                 for i, whole in enumerate(word_ids.of_texts(block)):
                     whole += end

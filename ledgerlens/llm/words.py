@@ -3,7 +3,7 @@ every distinct word is computed once per worker, whatever its frequency."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
@@ -13,7 +13,7 @@ REMEMBERED_WORDS = 150_000
 BLOCK_CHARS = 1 << 19
 
 
-def blocks(texts: Sequence[str | bytes | None], size: int = BLOCK_CHARS) -> Iterator[list]:
+def blocks(texts: Iterable[str | bytes | None], size: int = BLOCK_CHARS) -> Iterator[list]:
     """Consecutive runs of ``texts`` with about ``size`` characters each.
     A missing text counts as empty."""
     block, chars = [], 0
