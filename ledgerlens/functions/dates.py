@@ -59,6 +59,12 @@ def ntz_literal(value: str | dt.datetime | dt.date) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds from 1970 to a zone-less timestamp, in any session time zone."""
+    seconds = F.extract(F.lit("SECOND"), ts) * 1_000_000
+    return F.unix_date(F.to_date(ts)) * F.lit(_MICROS_PER_DAY) + (F.hour(ts) * 60 + F.minute(ts)).cast("long") * 60_000_000 + seconds.cast("long")
+
+
 def local_day_range(ts: Column, start: str | dt.date, end: str | dt.date) -> Column:
     """``start <= day of ts <= end`` for a zone-less timestamp, whole days."""
     lo = _as_date(start)

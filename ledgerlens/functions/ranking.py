@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,3 +55,21 @@ def number_in_order(df: DataFrame, order_col: str, out_col: str, start: int | Co
         .withColumn(out_col, (start_col + F.col("_offset") + F.col("_number")).cast("long"))
         .drop("_range", "_number", "_offset")
     )
+
+
+def counts_before(values: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Every distinct ``value`` (a column, never NULL) and how many rows lie
+    strictly ``before`` it in ascending order.
+
+    Rows are counted per distinct value first.  The counts are dealt to tasks by
+    ranges of the value and summed up within each range; one row per range then
+    tells what lies before it.  ``store`` writes a table and reads it back, which
+    fixes the ranges: Spark draws them from a sample.
+    """
+    counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+    ranged = store(counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()))
+    sizes = ranged.groupBy("range").agg(F.sum("rows").alias("rows"))
+    offsets = sizes.select("range", (F.sum("rows").over(Window.orderBy("range")) - F.col("rows")).alias("offset"))
+    inside = F.sum("rows").over(Window.partitionBy("range").orderBy("value")) - F.col("rows")
+    # One row per range, as many as there are shuffle partitions.
+    return ranged.withColumn("inside", inside).join(F.broadcast(offsets), "range").select("value", (F.col("inside") + F.col("offset")).alias("before"))

@@ -33,8 +33,8 @@ def rewards_report(
     ``min_dollar_amount_purchased`` (both strict).  Rows carry the renter
     columns and ``count_rewardees``, the number of rows returned.
 
-    The count is a one-row aggregate joined to every row, so building the
-    report starts no job and its rows are never gathered into one task.
+    The count is a scalar subquery, so building the report starts no job and its
+    rows are never gathered into one task.
     """
     if min_monthly_purchases <= 0:
         raise ValueError("min_monthly_purchases must be greater than 0")
@@ -52,8 +52,7 @@ def rewards_report(
         .select("customer_id")
     )
     rewardees = renter.select(*RENTER_COLUMNS).join(qualified, "customer_id", "left_semi")
-    total = rewardees.agg(F.count(F.lit(1)).alias("count_rewardees"))
-    return rewardees.join(F.broadcast(total))
+    return rewardees.withColumn("count_rewardees", rewardees.select(F.count(F.lit(1))).scalar())
 
 
 def customer_balance(

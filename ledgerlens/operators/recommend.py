@@ -206,6 +206,53 @@ def film_recommendations(
     )
 
 
+def mark_hits(recommendations: DataFrame, later: DataFrame) -> DataFrame:
+    """``recommendations`` with ``hit``: whether the customer rented the film
+    afterwards.  ``later`` has one row per customer and film."""
+    rented = later.select("customer_id", "film_id", F.lit(True).alias("hit"))
+    return recommendations.join(rented, ["customer_id", "film_id"], "left").withColumn("hit", F.coalesce("hit", F.lit(False)))
+
+
+def backtest(counts: DataFrame, later: DataFrame, marked: DataFrame, k: int = 3) -> DataFrame:
+    """How many recommended films were rented afterwards, per rank of the
+    customer's category and place of the film there: '1' to ``k``, and 'rest' for
+    all further films of the category that the customer did not know.
+
+    ``counts`` are the rentals per customer and film until the recommendations
+    were made, ``later`` the films each customer rented from then on, ``marked``
+    the recommendations up to place ``k`` with their hits.
+
+    The further films are counted, not listed: those of the category, less the
+    ones the customer knew and the ones recommended.  So rows grow with the
+    rentals, not with customers times films.
+    """
+    top = top_categories(category_rank_from_counts(counts), 2).select("customer_id", "name", "category_rank")
+    films = popularity_from_counts(counts).select("film_id", "name")
+    known = counts.groupBy("customer_id", "name").agg(F.count_distinct("film_id").alias("known"))
+    per_category = films.groupBy("name").agg(F.count(F.lit(1)).alias("films"))
+    candidates = (
+        top.join(per_category, "name").join(known, ["customer_id", "name"])
+        .groupBy("category_rank").agg(F.sum(F.col("films") - F.col("known")).alias("candidates"))
+    )
+    hits = (
+        later.select("customer_id", "film_id").join(films, "film_id").join(top, ["customer_id", "name"])
+        .join(watched_from_counts(counts), ["customer_id", "film_id"], "left_anti")
+        .groupBy("category_rank").agg(F.count(F.lit(1)).alias("hits"))
+    )
+    placed = marked.groupBy("category_rank", F.col("recommendation_rank").cast("string").alias("place")).agg(
+        F.count(F.lit(1)).alias("candidates"), F.count_if("hit").alias("hits")
+    )
+    taken = placed.groupBy("category_rank").agg(F.sum("candidates").alias("placed"), F.sum("hits").alias("placed_hits"))
+    rest = candidates.join(hits, "category_rank", "left").join(taken, "category_rank", "left").select(
+        "category_rank", F.lit("rest").alias("place"),
+        (F.col("candidates") - F.coalesce("placed", F.lit(0))).alias("candidates"),
+        (F.coalesce("hits", F.lit(0)) - F.coalesce("placed_hits", F.lit(0))).alias("hits"),
+    )
+    return placed.unionByName(rest.where("candidates > 0")).select(
+        "category_rank", "place", "candidates", "hits", (F.lit(100.0) * F.col("hits") / F.col("candidates")).alias("hit_percent")
+    )
+
+
 def campaign_rows(
     first: DataFrame, second: DataFrame, recommendations: DataFrame, renter: DataFrame
 ) -> DataFrame:

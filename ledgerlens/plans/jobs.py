@@ -16,8 +16,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.dates import ntz_literal
 from ledgerlens.operators import calls as call_ops
-from ledgerlens.operators import cleaning, cohorts, growth, ledger, market, recommend, sales
+from ledgerlens.operators import buyers, cleaning, cohorts, growth, ledger, market, recommend, sales, satisfaction, stock
 from ledgerlens.session import new_run_dir
 from ledgerlens.plans import calls as call_plans
 from ledgerlens.plans import games as game_plans
@@ -161,6 +162,54 @@ def rental_ledger_job(
     return _store(snapshot, out, "customer_balance")
 
 
+def stock_planning_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    start: str = "2021-03-01 00:00:00", end: str = "2024-03-01 00:00:00",
+) -> DataFrame:
+    """For deciding which copies to buy or sell: copies, rentals, most copies out
+    at once and sold-out time per film and store.  Returns that table."""
+    out = _out(spark, "stock_planning", out_dir)
+    return _store(stock.stock_plan(read_table(spark, data_dir, "inventory"), read_table(spark, data_dir, "rental"), start, end), out, "stock_plan")
+
+
+def buyer_value_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, until: str = "2022-10-01") -> DataFrame:
+    """For targeted campaigns: recency, orders and revenue of every buyer before
+    the day ``until``, each scored against all buyers.  Returns the scores."""
+    out = _out(spark, "buyer_value", out_dir)
+    measures = _store(buyers.buyer_measures(read_table(spark, data_dir, "shop_order_items"), until), out, "buyer_measures")
+    return _store(buyers.buyer_scores(measures, lambda df, name: _store(df, out, name)), out, "buyer_scores")
+
+
+def recommendation_backtest_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, split: str = "2023-09-01 00:00:00"
+) -> DataFrame:
+    """Would the film recommendations have worked?  Recommends from the rentals
+    before ``split``, marks what the customers rented from then on, and returns
+    the share of hits per category rank and place."""
+    out = _out(spark, "recommendation_backtest", out_dir)
+    facts = recommend.rental_facts(*(read_table(spark, data_dir, t) for t in ("rental", "inventory", "film")))
+    earlier = F.col("rental_date") < ntz_literal(split)
+    counts = _store(recommend.customer_film_counts(facts.where(earlier)), out, "customer_film_counts")
+    later = _store(facts.where(~earlier).select("customer_id", "film_id").distinct(), out, "rented_later")
+    recs = recommend.film_recommendations(
+        recommend.top_categories(recommend.category_rank_from_counts(counts), 2),
+        recommend.popularity_from_counts(counts), recommend.watched_from_counts(counts), 3,
+    )
+    marked = _store(recommend.mark_hits(recs, later), out, "recommendations")
+    return _store(recommend.backtest(counts, later, marked), out, "backtest")
+
+
+def csat_estimates_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimate the satisfaction of every call from the scored ones, and write how
+    far off the estimates are on calls their model did not know.  Returns the
+    estimates."""
+    out = _out(spark, "csat_estimates", out_dir)
+    estimated = satisfaction.estimate_scores(read_table(spark, data_dir, "call_log"))
+    stored = _store(estimated.select("id", "call_center", "sentiment", "csat_score", "estimated_score"), out, "estimates")
+    _store(satisfaction.estimate_error(stored), out, "errors")
+    return stored
+
+
 def call_center_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, center: str | None = None
 ) -> DataFrame:
@@ -223,3 +272,66 @@ FROM (
   FROM shop_order_items i)
 GROUP BY outcome
 """
+
+# Copies out at every moment at which any rental starts or ends, counted one by one.
+STOCK_PLANNING_JOB_SQL = """
+WITH spans AS (
+  SELECT i.film_id, i.store_id, i.inventory_id,
+         greatest(r.rental_date, TIMESTAMP '2021-03-01') AS lo,
+         least(coalesce(r.return_date, TIMESTAMP '2024-03-01'), TIMESTAMP '2024-03-01') AS hi
+  FROM rental r JOIN inventory i USING (inventory_id)
+  WHERE r.return_date IS NULL OR r.return_date > r.rental_date),
+moments AS (SELECT film_id, store_id, lo AS t FROM spans WHERE lo < hi UNION SELECT film_id, store_id, hi FROM spans WHERE lo < hi),
+steps AS (SELECT *, lead(t) OVER (PARTITION BY film_id, store_id ORDER BY t) AS next FROM moments),
+levels AS (
+  SELECT m.film_id, m.store_id, m.t, m.next, COUNT(DISTINCT s.inventory_id) AS out
+  FROM steps m JOIN spans s ON s.film_id = m.film_id AND s.store_id = m.store_id AND s.lo <= m.t AND s.hi > m.t
+  GROUP BY ALL),
+copies AS (SELECT film_id, store_id, COUNT(*) AS copies FROM inventory GROUP BY ALL),
+used AS (
+  SELECT film_id, store_id, MAX(out) AS peak_out,
+         SUM(CASE WHEN out = copies THEN epoch_us(next) - epoch_us(t) ELSE 0 END) AS micros
+  FROM levels JOIN copies USING (film_id, store_id) GROUP BY ALL),
+begun AS (
+  SELECT film_id, store_id, COUNT(*) AS rentals FROM rental JOIN inventory USING (inventory_id)
+  WHERE rental_date >= TIMESTAMP '2021-03-01' AND rental_date < TIMESTAMP '2024-03-01' GROUP BY ALL)
+SELECT film_id, store_id, copies, coalesce(rentals, 0) AS rentals, coalesce(peak_out, 0) AS peak_out,
+       CAST(coalesce(micros, 0) // 1000000 AS BIGINT) AS sold_out_seconds
+FROM copies LEFT JOIN begun USING (film_id, store_id) LEFT JOIN used USING (film_id, store_id)
+"""
+
+BUYER_VALUE_JOB_SQL = """
+WITH b AS (
+  SELECT user_id, DATE '2022-10-01' - CAST(timezone('UTC', MAX(created_at)) AS DATE) AS recency_days,
+         COUNT(DISTINCT order_id) AS order_count, SUM(sale_price) AS revenue
+  FROM shop_order_items
+  WHERE created_at < TIMESTAMPTZ '2022-10-01 00:00:00+00' AND status NOT IN ('Cancelled', 'Returned')
+  GROUP BY user_id)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // COUNT(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // COUNT(*) OVER () AS order_score,
+       1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // COUNT(*) OVER () AS revenue_score
+FROM b
+"""
+
+# Every candidate listed and ranked.
+RECOMMENDATION_BACKTEST_JOB_SQL = f"""
+WITH facts AS ({rental_plans.RENTAL_FACTS_SQL}),
+old AS (SELECT * FROM facts WHERE rental_date < TIMESTAMP '2023-09-01'),
+per_category AS (
+  SELECT customer_id, name, row_number() OVER (PARTITION BY customer_id ORDER BY COUNT(*) DESC, name NULLS LAST) AS category_rank
+  FROM old GROUP BY customer_id, name),
+films AS (SELECT film_id, title, name, COUNT(*) AS n FROM old GROUP BY ALL),
+ranked AS (
+  SELECT t.customer_id, t.category_rank, f.film_id,
+         dense_rank() OVER (PARTITION BY t.customer_id, t.name ORDER BY f.n DESC, f.title) AS place
+  FROM per_category t JOIN films f USING (name)
+  WHERE t.category_rank <= 2
+    AND NOT EXISTS (SELECT 1 FROM old o WHERE o.customer_id = t.customer_id AND o.film_id = f.film_id)),
+marked AS (
+  SELECT *, EXISTS (SELECT 1 FROM facts o WHERE o.customer_id = r.customer_id AND o.film_id = r.film_id
+                    AND o.rental_date >= TIMESTAMP '2023-09-01') AS hit
+  FROM ranked r)
+SELECT category_rank, CASE WHEN place <= 3 THEN CAST(place AS VARCHAR) ELSE 'rest' END AS place,
+       COUNT(*) AS candidates, COUNT(*) FILTER (WHERE hit) AS hits, 100.0 * COUNT(*) FILTER (WHERE hit) / COUNT(*) AS hit_percent
+FROM marked GROUP BY 1, 2
+"""

@@ -73,15 +73,23 @@ def campaign_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.customer_list(_t(spark, data_dir, "renter"))
+    return catalog.customer_list(_t(spark, data_dir, "renter"), _t(spark, data_dir, "contact"))
+
+
+def staff_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.staff_list(_t(spark, data_dir, "contact"))
 
 
 def film_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.film_list(_t(spark, data_dir, "film"))
+    return catalog.film_list(*(_t(spark, data_dir, t) for t in ("film", "film_actor", "actor")))
 
 
 def film_list_capitalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.film_list_capitalized(_t(spark, data_dir, "film"))
+    return catalog.film_list_capitalized(*(_t(spark, data_dir, t) for t in ("film", "film_actor", "actor")))
+
+
+def actor_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.actor_info(*(_t(spark, data_dir, t) for t in ("actor", "film_actor", "film")))
 
 
 def monthly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,20 +316,45 @@ FROM g
 """
 
 CUSTOMER_LIST_SQL = """
-SELECT customer_id AS id, first_name || ' ' || last_name AS name,
-       CAST(NULL AS VARCHAR) AS address, CAST(NULL AS VARCHAR) AS zip_code, CAST(NULL AS VARCHAR) AS phone,
-       CAST(NULL AS VARCHAR) AS city, CAST(NULL AS VARCHAR) AS country,
-       CASE WHEN active THEN 'active' ELSE '' END AS notes, store_id AS sid
-FROM renter
+SELECT r.customer_id AS id, r.first_name || ' ' || r.last_name AS name,
+       c.address, c.postal_code AS zip_code, c.phone, c.city, c.country,
+       CASE WHEN active THEN 'active' ELSE '' END AS notes, r.store_id AS sid
+FROM renter r LEFT JOIN (
+  SELECT * FROM contact WHERE customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY contact_id DESC) = 1) c ON c.customer_id = r.customer_id
 """
 
-FILM_LIST_SQL = """
-SELECT film_id AS fid, title, description, category_name AS category, rental_rate AS price, length, rating,
-       CAST(NULL AS VARCHAR) AS actors
-FROM film WHERE category_id IS NOT NULL
+STAFF_LIST_SQL = """
+SELECT staff_id AS id, first_name || ' ' || last_name AS name, address, postal_code AS zip_code, phone, city, country, store_id AS sid
+FROM contact WHERE staff_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY staff_id ORDER BY contact_id DESC) = 1
 """
 
-FILM_LIST_CAPITALIZED_SQL = FILM_LIST_SQL
+_FILM_LIST_SQL = """
+SELECT f.film_id AS fid, title, description, category_name AS category, rental_rate AS price, length, rating, actors
+FROM film f JOIN (
+  SELECT film_id, string_agg(name, ', ' ORDER BY name) AS actors
+  FROM (SELECT DISTINCT film_id, actor_id FROM film_actor) JOIN (SELECT actor_id, {first} || ' ' || {last} AS name FROM actor) USING (actor_id)
+  GROUP BY film_id) c ON c.film_id = f.film_id
+WHERE category_name IS NOT NULL
+"""
+
+FILM_LIST_SQL = _FILM_LIST_SQL.format(first="first_name", last="last_name")
+
+FILM_LIST_CAPITALIZED_SQL = _FILM_LIST_SQL.format(
+    first="upper(first_name[1]) || lower(first_name[2:])", last="upper(last_name[1]) || lower(last_name[2:])"
+)
+
+ACTOR_INFO_SQL = """
+WITH played AS (
+  SELECT actor_id, category_name, string_agg(title, ', ' ORDER BY title) AS titles
+  FROM (SELECT DISTINCT actor_id, film_id FROM film_actor) JOIN film USING (film_id)
+  WHERE category_name IS NOT NULL GROUP BY ALL)
+SELECT actor_id, first_name, last_name, film_info
+FROM actor LEFT JOIN (
+  SELECT actor_id, string_agg(category_name || ': ' || titles, '; ' ORDER BY category_name) AS film_info FROM played GROUP BY actor_id
+) USING (actor_id)
+"""
 
 MONTHLY_STORE_SALES_SQL = """
 SELECT i.store_id, CAST(date_trunc('month', p.payment_date) AS DATE) AS month,

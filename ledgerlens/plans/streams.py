@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import new_run_dir
-from ledgerlens.sources.tables import is_folder, table_path
-from ledgerlens.streaming import web_events
+from ledgerlens.sources.tables import is_folder, read_table, table_path
+from ledgerlens.streaming import cart_reminders, web_events
 
 EVENT_TABLE = "shop_web_events"
 
@@ -43,6 +43,14 @@ def cart_abandonment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return web_events.daily_abandonment(spark, os.path.join(run, "state"))
 
 
+def abandoned_cart_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who left a cart without buying, after the whole event table has streamed in."""
+    run = new_run_dir(spark, "abandoned_cart_reminders")
+    state = os.path.join(run, "state")
+    cart_reminders.keep_reminders(event_stream(spark, data_dir), state, os.path.join(run, "_checkpoint"))
+    return cart_reminders.reminders(spark, state, read_table(spark, data_dir, "shop_users"))
+
+
 WEB_EVENT_INGEST_SQL = "SELECT DISTINCT * FROM shop_web_events"
 
 CART_ABANDONMENT_STREAM_SQL = """
@@ -55,3 +63,12 @@ FROM (SELECT CAST(timezone('UTC', created_at) AS DATE) AS day,
              CAST(COUNT(*) FILTER (WHERE event_type = 'purchase') AS HUGEINT) AS purchases
       FROM (SELECT DISTINCT * FROM shop_web_events) GROUP BY 1)
 """
+
+ABANDONED_CART_REMINDERS_SQL = """
+WITH last_cart AS (
+  SELECT session_id, created_at AS cart_at, user_id FROM shop_web_events WHERE event_type = 'cart'
+  QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY created_at DESC, id DESC, user_id DESC NULLS LAST) = 1)
+SELECT session_id, user_id, first_name, email, cart_at
+FROM last_cart c JOIN shop_users u ON u.id = c.user_id
+WHERE NOT EXISTS (SELECT 1 FROM shop_web_events e WHERE e.session_id = c.session_id AND e.event_type = 'purchase')
+"""

@@ -93,6 +93,20 @@ CALL_LOG = _schema(
     ("response_time", _S), ("call_duration_minutes", _I), ("call_center", _S),
 )
 
+ACTOR = _schema(("actor_id", _L), ("first_name", _S), ("last_name", _S))
+
+FILM_ACTOR = _schema(("actor_id", _L), ("film_id", _L))
+
+CONTACT = _schema(
+    ("contact_id", _L), ("staff_id", _L), ("customer_id", _L), ("first_name", _S), ("last_name", _S),
+    ("store_id", _L), ("address", _S), ("postal_code", _S), ("phone", _S), ("city", _S), ("country", _S),
+)
+
+CHANGE_LOG = _schema(
+    ("change_id", _L), ("changed_at", _TS), ("subject", _S), ("operation", _S), ("order_id", _L), ("status", _S),
+    ("film_id", _L), ("new_film_id", _L), ("title", _S), ("description", _S), ("category_id", _L), ("category_name", _S),
+)
+
 TABLES: dict[str, T.StructType] = {
     "shop_users": SHOP_USERS,
     "shop_products": SHOP_PRODUCTS,
@@ -106,4 +120,8 @@ TABLES: dict[str, T.StructType] = {
     "payment": PAYMENT,
     "game_sales": GAME_SALES,
     "call_log": CALL_LOG,
+    "actor": ACTOR,
+    "film_actor": FILM_ACTOR,
+    "contact": CONTACT,
+    "change_log": CHANGE_LOG,
 }

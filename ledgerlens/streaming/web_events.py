@@ -113,7 +113,9 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def _start(events: DataFrame, handler, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+def start_batches(events: DataFrame, handler, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Hand every micro-batch and its number to ``handler``; with ``available_now``
+    until everything present is done, else once a minute."""
     writer = events.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.queryName(f"ledgerlens_{uuid.uuid4().hex[:8]}").start()
@@ -130,7 +132,7 @@ def ingest_web_events(
     With ``available_now`` the query processes everything present and stops;
     otherwise it keeps running and the caller owns the returned query.
     """
-    return _start(events, lambda batch, _id: land_batch(batch, table_dir), checkpoint_dir, available_now)
+    return start_batches(events, lambda batch, _id: land_batch(batch, table_dir), checkpoint_dir, available_now)
 
 
 def read_landed_events(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -177,7 +179,7 @@ def maintain_daily_abandonment(
         days = land_batch(batch, table_dir)
         refresh_daily_counts(batch.sparkSession, table_dir, counts_dir, days, batch_id)
 
-    return _start(events, handle, checkpoint_dir, available_now)
+    return start_batches(events, handle, checkpoint_dir, available_now)
 
 
 def daily_abandonment(spark: SparkSession, state_dir: str) -> DataFrame:

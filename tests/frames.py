@@ -13,6 +13,7 @@ import pandas as pd
 TABLE_NAMES = (
     "shop_users", "shop_products", "shop_orders", "shop_order_items", "shop_web_events",
     "film", "renter", "inventory", "rental", "payment", "game_sales", "call_log",
+    "actor", "film_actor", "contact", "change_log",
 )
 
 
