@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import calendar_months_between, utc_day_range, utc_month
@@ -120,3 +120,39 @@ def returning_buyers(orders: DataFrame) -> DataFrame:
             percent(F.col("returning_buyers"), F.col("buyers"), 2).alias("returning_percentage"),
         )
     )
+
+
+def buyer_summaries(orders: DataFrame, precision: int = 16) -> DataFrame:
+    """One small sketch of the buyers of each UTC month.  A sketch keeps up to
+    2 to the ``precision`` users as they are and a sample of that size beyond."""
+    return (
+        orders.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+        .groupBy(utc_month(F.col("created_at")).alias("month"))
+        .agg(F.theta_sketch_agg("user_id", F.lit(precision)).alias("buyers"))
+    )
+
+
+def retention_from_summaries(summaries: DataFrame, first: str | dt.date, last: str | dt.date, precision: int = 16) -> DataFrame:
+    """Estimated retention for the months from ``first`` to ``last`` from
+    ``buyer_summaries`` alone: ``cohort``, ``month_since_first_order`` and
+    ``active_users``, also where nobody was active.
+
+    A cohort is what a month's sketch holds beyond those of the months before it in
+    the range.  The summaries have one row per month, however many orders there are.
+    """
+    bounds = F.sequence(F.lit(str(first)).cast("date"), F.lit(str(last)).cast("date"), F.expr("interval 1 month"))
+    months = summaries.sparkSession.range(1).select(F.explode(bounds).alias("month")).join(summaries, "month", "left")
+    listed = months.agg(F.array_sort(F.collect_list(F.struct("month", "buyers"))).alias("all"))
+    size = F.lit(precision)
+
+    def seen(all_months: Column, count: Column) -> Column:
+        """Buyers of the first ``count`` months, NULL if there are none."""
+        return F.aggregate(F.slice(all_months, 1, count), F.lit(None).cast("binary"),
+                           lambda before, month: F.coalesce(F.theta_union(before, month["buyers"], size), before, month["buyers"]))
+
+    cohorts = listed.select("all", F.posexplode("all").alias("place", "row")).select(
+        "all", "place", F.col("row.month").alias("cohort"), F.col("row.buyers").alias("buyers"), seen(F.col("all"), F.col("place")).alias("before")
+    ).withColumn("members", F.coalesce(F.theta_difference("buyers", "before"), "buyers"))
+    later = cohorts.select("cohort", "members", F.posexplode(F.slice("all", F.col("place") + 1, F.size("all"))).alias("month_since_first_order", "row"))
+    active = F.theta_sketch_estimate(F.theta_intersection("members", "row.buyers"))
+    return later.select("cohort", "month_since_first_order", F.coalesce(active, F.lit(0)).cast("long").alias("active_users"))

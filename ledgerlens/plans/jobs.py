@@ -12,13 +12,14 @@ written once and read by every report built on them.
 from __future__ import annotations
 
 import os
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import ntz_literal
 from ledgerlens.operators import calls as call_ops
-from ledgerlens.operators import buyers, cleaning, cohorts, growth, ledger, market, recommend, sales, satisfaction, stock
+from ledgerlens.operators import buyers, catalog, cleaning, cohorts, growth, ledger, market, recommend, replay, sales, satisfaction, stock
 from ledgerlens.session import new_run_dir
 from ledgerlens.plans import calls as call_plans
 from ledgerlens.plans import games as game_plans
@@ -77,6 +78,16 @@ def cohort_retention_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return retention
 
 
+def retention_from_summaries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first: str = "2021-09-01", last: str = "2022-09-01"
+) -> DataFrame:
+    """Summarise the buyers of every month once, then answer from the summaries
+    how many users of each cohort came back in the months ``first`` to ``last``."""
+    out = _out(spark, "retention_from_summaries", out_dir)
+    summaries = _store(cohorts.buyer_summaries(read_table(spark, data_dir, "shop_orders")), out, "buyer_summaries")
+    return cohorts.retention_from_summaries(summaries, first, last)
+
+
 def clean_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile and clean the raw game list, write it as a headed CSV and
     return the cleaned rows as read back from that file.
@@ -210,6 +221,46 @@ def csat_estimates_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored
 
 
+def film_change_replay_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the log of film changes to films, copies and casts, and write the
+    changed tables and the refused changes with their reason.  Returns every film
+    with its copies and the size of its cast."""
+    out = _out(spark, "film_change_replay", out_dir)
+    film, inventory, film_actor, log = (read_table(spark, data_dir, t) for t in ("film", "inventory", "film_actor", "change_log"))
+    outcome, keys = _replayed(film, inventory, film_actor, log, out)
+    films = _store(replay.apply_replay(film, outcome, keys), out, "film")
+    copies = _store(replay.follow_keys(inventory, outcome), out, "inventory").groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
+    cast = _store(replay.follow_keys(film_actor, outcome), out, "film_actor").groupBy("film_id").agg(F.count_distinct("actor_id").alias("cast_size"))
+    _store(outcome.where("kind = 'refused'").select("change_id", "film_id", "reason"), out, "refused_changes")
+    sizes = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("copies", "cast_size")]
+    return _store(films.join(copies, "film_id", "left").join(cast, "film_id", "left").select("film_id", "title", "category_name", *sizes), out, "film_sizes")
+
+
+def _replayed(film: DataFrame, inventory: DataFrame, film_actor: DataFrame, log: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    steps = count()
+    references = inventory.select("film_id").unionByName(film_actor.select("film_id"))
+    return replay.replay_changes(film, references, log.where("subject = 'film'"), lambda df: _store(df, out, f"replay/{next(steps)}"))
+
+
+def category_sales_refresh_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the sales per film category, then correct them for edited films
+    without adding up all payments again.  Returns old and new totals.  The new
+    ones follow from the tables as they were, so a second run gives the same."""
+    out = _out(spark, "category_sales_refresh", out_dir)
+    payment, rental, inventory, film, film_actor, log = (
+        read_table(spark, data_dir, t) for t in ("payment", "rental", "inventory", "film", "film_actor", "change_log")
+    )
+    totals = _store(catalog.sales_by_film_category(payment, rental, inventory, film), out, "sales_by_film_category")
+    outcome, keys = _replayed(film, inventory, film_actor, log, out)
+    category = F.when(F.col("category_id").isNotNull(), F.col("category_name")).alias("category")
+    touched = keys.withColumnRenamed("key", "film_id")
+    before = film.join(touched, "film_id", "left_semi").select("film_id", category)
+    # The films that copies belong to now, under the keys that copies had.
+    now = replay.follow_keys(touched.withColumn("held", F.col("film_id")), outcome)
+    after = now.join(outcome.where("kind = 'film'").select("film_id", category), "film_id").select(F.col("held").alias("film_id"), "category")
+    return _store(catalog.refreshed_category_sales(totals, payment, rental, inventory, before, after), out, "refreshed_sales")
+
+
 def call_center_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, center: str | None = None
 ) -> DataFrame:
