@@ -216,20 +216,21 @@ def similar_links(documents: DataFrame, described: DataFrame, size: int, percent
     done.  The first round takes one pivot per list, each further one many more.
     """
     # A list with one set holds no pair.  Common shingles are kept unseen, so that no task holds a very long list.
-    part = Window.partitionBy("shingle", F.when(F.col("common"), F.col("set_id")))
+    entries = index_entries(documents, size, percent, uses).withColumn("part", F.when(F.col("common"), F.col("set_id")))
+    of_list = Window.partitionBy("shingle", "part")
     lists = stored(
-        index_entries(documents, size, percent, uses)
-        .withColumn("least", F.min("set_id").over(part)).withColumn("most", F.max("set_id").over(part))
+        entries.select("*", F.min("set_id").over(of_list).alias("least"), F.max("set_id").over(of_list).alias("most"))
         .where("common or least < most")
         .select("shingle", "set_id", "size", "place", F.col("set_id").alias("class")).distinct(),
         "shingle_lists",
     )
-    listed = lists.select("set_id").distinct()
-    owners = described.join(listed, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("owner")).select("owner").distinct()
+    listed = stored(lists.select("set_id").distinct(), "listed_sets")
+    # One document brings each set.  Stored, so that Spark knows their number before it decides how to find them.
+    owners = stored(
+        described.join(listed, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("owner")).select("owner").distinct(), "owners"
+    )
     sets = stored(
-        whole_sets(documents.join(owners, F.col("doc_id").eqNullSafe(F.col("owner")), "left_semi"), size)
-        .join(listed, "set_id", "left_semi"),
-        "shingle_sets",
+        whole_sets(documents.join(owners, F.col("doc_id").eqNullSafe(F.col("owner")), "left_semi"), size), "shingle_sets"
     )
     classes = links = stored(lists.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0), "shingle_links")
     classes, pivots_per_list = classes.toDF("node", "root"), 1
