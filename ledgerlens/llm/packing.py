@@ -119,6 +119,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, window:
                      pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(totals, pa.int64())],
                     names=schema.names,
                 )
+        word_ids.known = {}  # Spark keeps more idle workers than tasks run at once
 
     return documents.select("doc_id", "text").mapInArrow(cut, schema)
 
