@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import catalog, changes, integrity, sales
 from ledgerlens.plans import shop
 from ledgerlens.sources.files import read_csv_table, read_positional, write_csv_table
-from ledgerlens.sources.schemas import GAME_SALES
+from ledgerlens.sources.schemas import CONTACT, GAME_SALES
 from ledgerlens.sources.tables import replace_temp_table
 from tests.frames import diff, spark_rows
 
@@ -91,8 +91,15 @@ def test_customer_list_notes(spark):
         [(1, 1, "ANN", "LEE", True), (2, 2, "BO", "KIM", False)],
         "customer_id bigint, store_id bigint, first_name string, last_name string, active boolean",
     )
-    rows = {r.id: (r.name, r.notes, r.sid) for r in catalog.customer_list(renter).collect()}
-    assert rows == {1: ("ANN LEE", "active", 1), 2: ("BO KIM", "", 2)}
+    # Ann moved: the newer row counts.  Bo has no address.
+    contact = spark.createDataFrame(
+        [(5, None, 1, None, None, None, "1 Old Rd", None, "1", "Ayr", "UK"), (9, None, 1, None, None, None, "2 New Rd", None, "2", "Bath", "UK"),
+         (7, 3, None, "CY", "ROE", 2, "3 Shop St", "Z3", "3", "Cork", "Ireland")],
+        CONTACT,
+    )
+    rows = {r.id: (r.name, r.notes, r.sid, r.address, r.city) for r in catalog.customer_list(renter, contact).collect()}
+    assert rows == {1: ("ANN LEE", "active", 1, "2 New Rd", "Bath"), 2: ("BO KIM", "", 2, None, None)}
+    assert [tuple(r) for r in catalog.staff_list(contact).collect()] == [(3, "CY ROE", "3 Shop St", "Z3", "3", "Cork", "Ireland", 2)]
 
 
 def test_approximate_buyers_within_tolerance(spark, sf001):
