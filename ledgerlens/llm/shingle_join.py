@@ -169,17 +169,35 @@ def index_entries(documents: DataFrame, size: int, percent: int, uses: np.ndarra
     )
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of some places, a power of two of about the set's size, whether an
+    odd number of shingles falls there; 64 places in a number."""
+    places = max(64, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+
+
 def whole_sets(documents: DataFrame, size: int) -> DataFrame:
-    """``set_id`` and ``shingles`` of every row."""
+    """``set_id``, ``shingles``, their number ``size`` and their ``parities`` of every row."""
 
     def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = described_sets(parts, size)
         while some := list(islice(found, 500)):
-            ends = np.cumsum([0] + [len(shingles) for *_, shingles in some], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([s for *_, s in some]).view(np.int64)))
-            yield pa.record_batch([pa.array([set_id for _, set_id, _ in some], pa.int64()), lists], names=["set_id", "shingles"])
+            sets = [shingles for *_, shingles in some]
+            yield pa.record_batch(
+                [pa.array([set_id for _, set_id, _ in some], pa.int64()), as_lists([s.view(np.int64) for s in sets]),
+                 pa.array([len(s) for s in sets], pa.int64()), as_lists([parities(s) for s in sets])],
+                names=["set_id", "shingles", "size", "parities"],
+            )
+
+    return documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(
+        rows, "set_id long, shingles array<long>, size long, parities array<long>"
+    )
 
-    return documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(rows, "set_id long, shingles array<long>")
+
+def as_lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0] + [len(array) for array in arrays], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays)))
 
 
 def candidates(lists: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
@@ -198,6 +216,24 @@ def candidates(lists: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs without those whose parities differ in more places than similar
+    sets have shingles that only one of them holds.  Every place that differs
+    needs such a shingle, so no similar pair is lost."""
+    ends = [sets.select(F.col("set_id").alias(end), F.struct("size", "parities").alias(f"of_{end}")) for end in "ab"]
+    short, long = F.col("pair")[0]["parities"], F.col("pair")[1]["parities"]
+    half = F.size(short)
+    # The larger of two sets may have twice the places; its halves are laid over each other.
+    folded = F.when(F.size(long) > half, F.zip_with(F.slice(long, 1, half), F.slice(long, half + 1, half), lambda x, y: x.bitwiseXOR(y))).otherwise(long)
+    differ = F.aggregate(F.zip_with(short, folded, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return (
+        pairs.join(ends[0], "a").join(ends[1], "b")
+        .select("a", "b", F.array_sort(F.array("of_a", "of_b")).alias("pair"))
+        .where((100 + percent) * differ <= (100 - percent) * (F.col("pair")[0]["size"] + F.col("pair")[1]["size"]))
+        .select("a", "b").distinct()
+    )
+
+
 def checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough.  Only sets of pairs are moved."""
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set_id"))
@@ -239,7 +275,9 @@ def similar_links(documents: DataFrame, described: DataFrame, size: int, percent
         pivots = dealt.groupBy("shingle", "lot").agg(
             F.min(F.struct(F.xxhash64("set_id").alias("order"), "set_id", "size", "place", "class")).alias("pivot")
         )
-        new = stored(checked(stored(candidates(lists, pivots, percent), "shingle_pairs"), sets, percent), "shingle_links")
+        pairs = stored(candidates(lists, pivots, percent), "shingle_pairs")
+        pairs = stored(possible(pairs, sets, percent), "shingle_pairs")
+        new = stored(checked(pairs, sets, percent), "shingle_links")
         if not new.isEmpty():
             links = links.unionByName(new)
             classes = stored(connected_components(links), "shingle_classes")
