@@ -184,17 +184,20 @@ def film_recommendations(
     )
     # Never more ranks than the category has: a heavy renter is capped by the
     # film dimension, not by the number of rentals.
-    levels = ranked_films.groupBy("name").agg(F.max("_film_rank").alias("_levels"))
+    levels = ranked_films.groupBy(F.col("name").alias("_name")).agg(F.max("_film_rank").alias("_levels"))
     last_rank = F.least(F.col("rental_count") + F.lit(k), F.col("_levels")).cast("int")
-    wanted = top.join(levels, "name").select(
+    # Categories without a name are left out here.  The null-safe joins keep that filter off the
+    # popularity, which can then share its counts with the category ranks.
+    wanted = top.where(F.col("name").isNotNull()).join(levels, F.col("name").eqNullSafe(F.col("_name"))).select(
         "customer_id",
         "name",
         "category_rank",
-        F.explode(F.sequence(F.lit(1), last_rank)).alias("_film_rank"),
-    )
-    candidates = wanted.join(ranked_films, ["name", "_film_rank"]).join(
-        watched, ["customer_id", "film_id"], "left_anti"
+        F.explode(F.sequence(F.lit(1), last_rank)).alias("_rank"),
     )
+    films = ranked_films.withColumnRenamed("name", "_name")
+    candidates = wanted.join(
+        films, F.col("name").eqNullSafe(F.col("_name")) & (F.col("_rank") == F.col("_film_rank"))
+    ).join(watched, ["customer_id", "film_id"], "left_anti")
     w = Window.partitionBy("customer_id", "name").orderBy(*order)
     return (
         candidates.withColumn("recommendation_rank", F.dense_rank().over(w).cast("int"))
