@@ -55,6 +55,24 @@ def rewards_report(
     return rewardees.withColumn("count_rewardees", rewardees.select(F.count(F.lit(1))).scalar())
 
 
+def rental_charges(rental: DataFrame, inventory: DataFrame, film: DataFrame, as_of: str | dt.datetime) -> DataFrame:
+    """``customer_id``, ``rental_date``, ``rental_rate`` and ``late_days`` (days
+    returned past the allowed ones) of every rental made up to ``as_of``."""
+    terms = inventory.select("inventory_id", "film_id").join(
+        film.select("film_id", "rental_rate", "rental_duration"), "film_id"
+    )
+    days = F.datediff(F.to_date("return_date"), F.to_date("rental_date"))
+    late_days = F.when(F.col("return_date").isNull(), F.lit(0)).otherwise(
+        F.greatest(days - F.col("rental_duration"), F.lit(0))
+    )
+    return (
+        rental.where(F.col("rental_date") <= ntz_literal(as_of))
+        .select("customer_id", "inventory_id", "rental_date", "return_date")
+        .join(terms, "inventory_id")
+        .select("customer_id", "rental_date", "rental_rate", late_days.alias("late_days"))
+    )
+
+
 def customer_balance(
     renter: DataFrame,
     rental: DataFrame,
@@ -67,20 +85,12 @@ def customer_balance(
     made up to then, plus one unit per day returned past the allowed days,
     minus payments made up to then.  An unreturned rental adds no late fee;
     a return after ``as_of`` counts in full.  Missing parts are 0."""
-    cutoff = ntz_literal(as_of or dt.datetime.now().replace(microsecond=0))
-    terms = inventory.select("inventory_id", "film_id").join(
-        film.select("film_id", "rental_rate", "rental_duration"), "film_id"
-    )
-    days = F.datediff(F.to_date("return_date"), F.to_date("rental_date"))
-    late_days = F.when(F.col("return_date").isNull(), F.lit(0)).otherwise(
-        F.greatest(days - F.col("rental_duration"), F.lit(0))
-    )
+    as_of = as_of or dt.datetime.now().replace(microsecond=0)
+    cutoff = ntz_literal(as_of)
     charges = (
-        rental.where(F.col("rental_date") <= cutoff)
-        .select("customer_id", "inventory_id", "rental_date", "return_date")
-        .join(terms, "inventory_id")
+        rental_charges(rental, inventory, film, as_of)
         .groupBy("customer_id")
-        .agg(F.sum("rental_rate").alias("_fees"), F.sum(late_days).alias("_late"))
+        .agg(F.sum("rental_rate").alias("_fees"), F.sum("late_days").alias("_late"))
     )
     paid = (
         payment.where(F.col("payment_date") <= cutoff)

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import ntz_literal
 from ledgerlens.operators import calls as call_ops
-from ledgerlens.operators import buyers, catalog, cleaning, cohorts, growth, ledger, market, recommend, replay, sales, satisfaction, stock
+from ledgerlens.operators import (
+    buyers, catalog, cleaning, cohorts, dunning, growth, keys, ledger, market, recommend, replay, restatement, sales, satisfaction, stock,
+)
 from ledgerlens.session import new_run_dir
 from ledgerlens.plans import calls as call_plans
 from ledgerlens.plans import games as game_plans
@@ -173,6 +175,39 @@ def rental_ledger_job(
     return _store(snapshot, out, "customer_balance")
 
 
+def overdue_balances_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = "2023-12-31 00:00:00"
+) -> DataFrame:
+    """For sending reminders: which rental customers owe money at ``as_of``, how
+    much of it for how long, and since when.  Returns the overdue balances."""
+    out = _out(spark, "overdue_balances", out_dir)
+    renter, rental, inventory, film, payment = (
+        read_table(spark, data_dir, t) for t in ("renter", "rental", "inventory", "film", "payment")
+    )
+    charges = _store(dunning.customer_charges(rental, inventory, film, payment, as_of), out, "charges")
+    return _store(dunning.overdue_balances(renter, charges, payment, as_of), out, "overdue_balances")
+
+
+def revenue_restatement_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first: str = "2019-01-01", last: str = "2022-09-30"
+) -> DataFrame:
+    """How the revenue of each month shrank as its orders were cancelled or
+    returned in later months.  Returns every month as known at the end of each
+    month from then on."""
+    out = _out(spark, "revenue_restatement", out_dir)
+    orders, items, changes = (read_table(spark, data_dir, t) for t in ("shop_orders", "shop_order_items", "change_log"))
+    revenue = _store(restatement.order_revenue(orders, items, first, last), out, "order_revenue")
+    flips = restatement.order_flips(revenue, changes, last)
+    return _store(restatement.restated_revenue(revenue, flips, last), out, "restated_revenue")
+
+
+def identifying_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For matching the call log, which has no declared key, with other exports:
+    all smallest sets of columns that identify a call."""
+    out = _out(spark, "identifying_columns", out_dir)
+    return keys.smallest_keys(read_table(spark, data_dir, "call_log"), lambda df, name: _store(df, out, name))
+
+
 def stock_planning_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
     start: str = "2021-03-01 00:00:00", end: str = "2024-03-01 00:00:00",
@@ -386,3 +421,50 @@ SELECT category_rank, CASE WHEN place <= 3 THEN CAST(place AS VARCHAR) ELSE 'res
        COUNT(*) AS candidates, COUNT(*) FILTER (WHERE hit) AS hits, 100.0 * COUNT(*) FILTER (WHERE hit) / COUNT(*) AS hit_percent
 FROM marked GROUP BY 1, 2
 """
+
+# Every charge with the running sum of its customer's charges.
+OVERDUE_BALANCES_JOB_SQL = """
+WITH charges AS (
+  SELECT r.customer_id, r.rental_date AS t, r.rental_id AS id,
+         coalesce(f.rental_rate, 0) + CASE WHEN r.return_date IS NULL THEN 0 ELSE
+           greatest(CAST(r.return_date AS DATE) - CAST(r.rental_date AS DATE) - f.rental_duration, 0) END AS amount
+  FROM rental r JOIN inventory i USING (inventory_id) JOIN film f USING (film_id)
+  WHERE r.rental_date <= TIMESTAMP '2023-12-31'
+  UNION ALL
+  SELECT customer_id, payment_date, payment_id, -amount FROM payment WHERE amount < 0 AND payment_date <= TIMESTAMP '2023-12-31'),
+paid AS (
+  SELECT customer_id, SUM(amount) AS paid FROM payment
+  WHERE amount > 0 AND payment_date <= TIMESTAMP '2023-12-31' GROUP BY customer_id),
+running AS (
+  SELECT *, SUM(amount) OVER (PARTITION BY customer_id ORDER BY t, id ROWS UNBOUNDED PRECEDING) AS until FROM charges),
+unpaid AS (
+  SELECT customer_id, t, DATE '2023-12-31' - CAST(t AS DATE) AS age,
+         greatest(least(amount, until - coalesce(paid, 0)), 0) AS due
+  FROM running LEFT JOIN paid USING (customer_id))
+SELECT customer_id, SUM(due) AS balance,
+       coalesce(SUM(due) FILTER (WHERE age <= 30), 0) AS days_0_30,
+       coalesce(SUM(due) FILTER (WHERE age BETWEEN 31 AND 60), 0) AS days_31_60,
+       coalesce(SUM(due) FILTER (WHERE age BETWEEN 61 AND 90), 0) AS days_61_90,
+       coalesce(SUM(due) FILTER (WHERE age > 90), 0) AS days_over_90,
+       MIN(t) FILTER (WHERE due > 0) AS oldest_unpaid
+FROM unpaid WHERE customer_id IN (SELECT customer_id FROM renter)
+GROUP BY customer_id HAVING SUM(due) > 0
+"""
+
+# The status of every order at the end of every month.
+REVENUE_RESTATEMENT_JOB_SQL = """
+WITH months AS (SELECT CAST(unnest(generate_series(DATE '2019-01-01', DATE '2022-09-01', INTERVAL 1 MONTH)) AS DATE) AS m),
+paid AS (
+  SELECT o.order_id, CAST(date_trunc('month', timezone('UTC', o.created_at)) AS DATE) AS made, SUM(i.sale_price) AS paid
+  FROM shop_orders o JOIN shop_order_items i USING (order_id) GROUP BY ALL),
+known AS (
+  SELECT p.order_id, p.made, p.paid, m, coalesce(c.status, 'Processing') AS status
+  FROM paid p JOIN months ON m >= p.made AND p.made >= DATE '2019-01-01'
+  LEFT JOIN change_log c ON c.subject = 'order' AND c.status IS NOT NULL AND c.order_id = p.order_id
+       AND timezone('UTC', c.changed_at) < m + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY p.order_id, m ORDER BY c.changed_at DESC NULLS LAST, c.change_id DESC) = 1)
+SELECT strftime(made, '%Y-%m') AS order_month, strftime(m, '%Y-%m') AS known_month,
+       coalesce(SUM(paid) FILTER (WHERE status NOT IN ('Cancelled', 'Returned')), 0) AS revenue,
+       COUNT(*) FILTER (WHERE status NOT IN ('Cancelled', 'Returned')) AS order_count
+FROM known GROUP BY 1, 2
+"""
