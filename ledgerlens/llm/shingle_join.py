@@ -201,8 +201,8 @@ def as_lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def candidates(lists: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a`` < ``b``) of a pivot and another entry of its list that are in
-    different classes and, by sizes and places, can be similar enough."""
+    """Pairs of a set and a pivot (``pivot_id``) of one of its lists that are in different
+    classes and, by sizes and places, can be similar enough, with the ``shared`` lists."""
     size, place = F.col("size"), F.col("place")
     other_size, other_place = F.col("pivot.size"), F.col("pivot.place")
     # At most so many shingles are shared before and after the one of this list.
@@ -211,11 +211,15 @@ def candidates(lists: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
         lists.join(pivots, "shingle")
         .where(F.col("pivot.class") != F.col("class"))
         .where((100 + percent) * most >= percent * (size + other_size))
-        .select(F.least("set_id", "pivot.set_id").alias("a"), F.greatest("set_id", "pivot.set_id").alias("b"))
-        .distinct()
+        .groupBy("set_id", F.col("pivot.set_id").alias("pivot_id")).agg(F.count(F.lit(1)).alias("shared"))
     )
 
 
+def closest_only(found: DataFrame) -> DataFrame:
+    """Of each set's candidates the pivot that it shares the most lists with."""
+    return found.groupBy("set_id").agg(F.max(F.struct("shared", "pivot_id")).alias("best")).select("set_id", "best.pivot_id")
+
+
 def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs without those whose parities differ in more places than similar
     sets have shingles that only one of them holds.  Every place that differs
@@ -247,9 +251,11 @@ def checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def similar_links(documents: DataFrame, described: DataFrame, size: int, percent: int, uses: np.ndarray) -> DataFrame:
     """Classes of linked sets: ``node`` (a set) and ``root`` (its class).
 
-    Every round compares some entries of each list, the pivots, with the rest of
-    it and removes them.  Lists whose entries have all come into one class are
-    done.  The first round takes one pivot per list, each further one many more.
+    The first round compares each set with one relative only, which brings most
+    near copies into a class.  Every further round compares some entries of each
+    list, the pivots, with all others there that are not in their class yet, and
+    removes them.  Lists whose entries have all come into one class are done.
+    The second round takes one pivot per list, each further one many more.
     """
     # A list with one set holds no pair.  Common shingles are kept unseen, so that no task holds a very long list.
     entries = index_entries(documents, size, percent, uses).withColumn("part", F.when(F.col("common"), F.col("set_id")))
@@ -269,27 +275,31 @@ def similar_links(documents: DataFrame, described: DataFrame, size: int, percent
         whole_sets(documents.join(owners, F.col("doc_id").eqNullSafe(F.col("owner")), "left_semi"), size), "shingle_sets"
     )
     classes = links = stored(lists.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0), "shingle_links")
-    classes, pivots_per_list = classes.toDF("node", "root"), 1
+    classes, pivots_per_list, first = classes.toDF("node", "root"), 1, True
     while not lists.isEmpty():
         dealt = lists.withColumn("lot", F.pmod(F.xxhash64("set_id"), F.lit(pivots_per_list)))
         pivots = dealt.groupBy("shingle", "lot").agg(
             F.min(F.struct(F.xxhash64("set_id").alias("order"), "set_id", "size", "place", "class")).alias("pivot")
         )
-        pairs = stored(candidates(lists, pivots, percent), "shingle_pairs")
+        pairs = candidates(lists, pivots, percent)
+        pairs = closest_only(pairs) if first else pairs
+        pairs = stored(
+            pairs.select(F.least("set_id", "pivot_id").alias("a"), F.greatest("set_id", "pivot_id").alias("b")).distinct(), "shingle_pairs"
+        )
         pairs = stored(possible(pairs, sets, percent), "shingle_pairs")
         new = stored(checked(pairs, sets, percent), "shingle_links")
         if not new.isEmpty():
             links = links.unionByName(new)
             classes = stored(connected_components(links), "shingle_classes")
+        others = lists if first else dealt.join(pivots, ["shingle", "lot"]).where("set_id <> pivot.set_id")
         rest = stored(
-            dealt.join(pivots, ["shingle", "lot"]).where("set_id <> pivot.set_id").drop("lot", "pivot", "class")
-            .join(classes, F.col("set_id") == F.col("node"), "left")
+            others.drop("lot", "pivot", "class").join(classes, F.col("set_id") == F.col("node"), "left")
             .select("shingle", "set_id", "size", "place", F.coalesce("root", "set_id").alias("class")),
             "shingle_lists",
         )
         open_lists = rest.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
         lists = stored(rest.join(open_lists, "shingle", "left_semi"), "shingle_lists")
-        pivots_per_list *= GROWTH
+        pivots_per_list, first = pivots_per_list if first else pivots_per_list * GROWTH, False
     return classes
 
 
