@@ -11,6 +11,7 @@ written once and read by every report built on them.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from itertools import count
 
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import ntz_literal
 from ledgerlens.operators import calls as call_ops
 from ledgerlens.operators import (
-    buyers, catalog, cleaning, cohorts, dunning, growth, keys, ledger, market, recommend, replay, restatement, sales, satisfaction, stock,
+    buyers, catalog, cleaning, cohorts, dunning, forecast, growth, keys, ledger, market, recommend, replay, restatement, sales, satisfaction,
+    similarity, stock,
 )
 from ledgerlens.session import new_run_dir
 from ledgerlens.plans import calls as call_plans
@@ -256,6 +258,31 @@ def csat_estimates_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored
 
 
+def similar_films(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
+    """The ``k`` films with the most similar title and description for every film,
+    so that films nobody has rented yet can be recommended too."""
+    out = _out(spark, "similar_films", out_dir)
+    vectors = _store(similarity.word_vectors(read_table(spark, data_dir, "film")), out, "word_vectors")
+    found = _store(similarity.most_similar(similarity.likely_pairs(vectors), vectors, k), out, "first_found")
+    return _store(similarity.most_similar(similarity.possible_pairs(vectors, found, k), vectors, k), out, "similar_films")
+
+
+def sales_forecast_job(
+    spark: SparkSession, data_dir: str, start: str = "2022-07-01", next_start: str = "2022-10-01", out_dir: str | None = None
+) -> DataFrame:
+    """Forecast the revenue of every product category for the three months from
+    ``start`` on, which are known by now, and write how far off it was.  Also write
+    the forecast from ``next_start`` on.  Returns the checked forecast."""
+    out = _out(spark, "sales_forecast", out_dir)
+    day = dt.date.fromisoformat(start)
+    items, products = (read_table(spark, data_dir, t) for t in ("shop_order_items", "shop_products"))
+    monthly = _store(forecast.monthly_revenue(items, products), out, "monthly_revenue")
+    checked = _store(forecast.forecast(monthly, day).select("category", "month", "forecast", "revenue"), out, "checked_forecast")
+    _store(forecast.forecast_error(checked, monthly, day), out, "errors")
+    _store(forecast.forecast(monthly, dt.date.fromisoformat(next_start)).select("category", "month", "forecast"), out, "next_forecast")
+    return checked
+
+
 def film_change_replay_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the log of film changes to films, copies and casts, and write the
     changed tables and the refused changes with their reason.  Returns every film
@@ -400,6 +427,28 @@ FROM b
 """
 
 # Every candidate listed and ranked.
+SIMILAR_FILMS_SQL = r"""
+WITH words AS (
+  SELECT film_id, unnest(regexp_extract_all(lower(concat_ws(' ', title, description)), '\p{L}+')) AS word FROM film
+), uses AS (
+  SELECT film_id, word, count(*) AS n FROM words GROUP BY ALL
+), weights AS (
+  SELECT film_id, word, n * ln((SELECT count(*) FROM film) / count(*) OVER (PARTITION BY word)) AS weight FROM uses
+), norms AS (
+  SELECT film_id, sqrt(sum(weight * weight)) AS norm FROM weights GROUP BY film_id
+), pairs AS (
+  SELECT a.film_id, b.film_id AS similar_film_id, round(sum(a.weight * b.weight) / any_value(na.norm * nb.norm), 6) AS similarity
+  FROM weights a JOIN weights b ON a.word = b.word AND a.film_id <> b.film_id
+  JOIN norms na ON na.film_id = a.film_id JOIN norms nb ON nb.film_id = b.film_id
+  WHERE a.weight > 0 AND b.weight > 0
+  GROUP BY ALL
+)
+SELECT film_id, CAST(row_number() OVER (PARTITION BY film_id ORDER BY similarity DESC, similar_film_id) AS INTEGER) AS place,
+  similar_film_id, similarity
+FROM pairs WHERE similarity > 0
+QUALIFY place <= 5
+"""
+
 RECOMMENDATION_BACKTEST_JOB_SQL = f"""
 WITH facts AS ({rental_plans.RENTAL_FACTS_SQL}),
 old AS (SELECT * FROM facts WHERE rental_date < TIMESTAMP '2023-09-01'),
