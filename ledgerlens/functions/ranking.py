@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +29,21 @@ def top_k_per_group(
     return df.withColumn(rank_col, fn().over(w)).where(F.col(rank_col) <= k)
 
 
+def cuts_below(value: Column, cuts: Sequence[float]) -> Column:
+    """How many of the sorted ``cuts`` are smaller than ``value``.  Every n-th cut
+    is compared first, then only the n cuts that follow: with 20,000 cuts, a row
+    takes 282 comparisons."""
+    if not cuts:
+        return F.lit(0)
+    step = math.isqrt(len(cuts))
+
+    def smaller(some: Column) -> Column:
+        return F.size(F.filter(some, lambda cut: cut < value))
+
+    before = smaller(F.lit(cuts[step - 1 :: step])) * step
+    return before + smaller(F.slice(F.lit(cuts), before + 1, F.lit(step)))
+
+
 def number_in_order(df: DataFrame, order_col: str, out_col: str, start: int | Column = 1) -> DataFrame:
     """Consecutive numbers ``start, start+1, ...`` following ``order_col``, a
     column of unique numbers.
@@ -40,10 +56,7 @@ def number_in_order(df: DataFrame, order_col: str, out_col: str, start: int | Co
     """
     ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = sorted(set(df.approxQuantile(order_col, [i / ranges for i in range(1, ranges)], 0.2 / ranges))) if ranges > 1 else []
-    value = F.col(order_col).cast("double")
-    tagged = df.withColumn(
-        "_range", F.size(F.filter(F.lit(cuts), lambda cut: cut < value)) if cuts else F.lit(0)
-    )
+    tagged = df.withColumn("_range", cuts_below(F.col(order_col).cast("double"), cuts))
     offsets = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
         "_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_offset")
     )

@@ -331,11 +331,12 @@ def call_center_report(
     (dimension, value, number_of_calls) rows."""
     out = _out(spark, "call_center_report", out_dir)
     typed = _store(call_ops.typed_calls(read_table(spark, data_dir, "call_log")), out, "typed_calls")
-    for dimension in ("sentiment", "state", "reason", "channel"):
-        _store(call_ops.calls_by(typed, dimension, center), out, f"calls_by_{dimension}")
-    _store(call_ops.calls_by_weekday(typed, center), out, "calls_by_weekday")
     _store(call_ops.call_kpis(typed, center), out, "call_kpis")
-    return _store(call_ops.call_center_report(typed, center), out, "call_breakdowns")
+    breakdowns = _store(call_ops.call_center_report(typed, center), out, "call_breakdowns")
+    for dimension in ("sentiment", "state", "reason", "channel"):  # from the counts, not from the calls again
+        _store(call_ops.breakdown(breakdowns, dimension), out, f"calls_by_{dimension}")
+    _store(call_ops.weekday_breakdown(breakdowns), out, "calls_by_weekday")
+    return breakdowns
 
 
 def order_item_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.ranking import number_in_order
-from ledgerlens.operators import ledger, recommend
-from ledgerlens.plans import streams
+from ledgerlens.functions.ranking import cuts_below, number_in_order
+from ledgerlens.operators import calls, ledger, recommend
+from ledgerlens.plans import jobs, streams
 from ledgerlens.sources.files import read_csv_table, write_csv_table
 from ledgerlens.sources.tables import register_tables
 from tests.frames import diff, spark_rows
@@ -93,3 +93,19 @@ def test_rewards_threshold_is_exact_and_the_report_lazy(spark):
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert [(r.customer_id, r.count_rewardees) for r in report.collect()] == [(1, 1)]
+
+
+def test_range_cuts_are_counted_like_one_by_one(spark):
+    for n in (0, 1, 2, 3, 8, 9, 50, 199):
+        cuts = [float(3 * i) for i in range(n)]
+        rows = spark.range(-2, 3 * n + 3).select("id", cuts_below(F.col("id").cast("double"), cuts).alias("found")).collect()
+        assert all(r.found == sum(cut < r.id for cut in cuts) for r in rows)
+
+
+def test_call_center_tables_equal_direct_counts(spark, odd, tmp_path):
+    jobs.call_center_report(spark, odd, str(tmp_path))
+    typed = spark.read.parquet(str(tmp_path / "typed_calls"))
+    expected = {f"calls_by_{c}": calls.calls_by(typed, c) for c in ("sentiment", "state", "reason", "channel")}
+    for name, df in (expected | {"calls_by_weekday": calls.calls_by_weekday(typed)}).items():
+        got = spark.read.parquet(str(tmp_path / name))
+        assert got.dtypes == df.dtypes and sorted(map(str, got.collect())) == sorted(map(str, df.collect()))
