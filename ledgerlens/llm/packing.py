@@ -10,12 +10,14 @@ fill is repeated for as many windows as the lengths left allow.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,15 +26,14 @@ from tokenizers import Tokenizer, pre_tokenizers
 from ledgerlens.llm.corpus import stored
 from ledgerlens.llm.words import REMEMBERED_WORDS, blocks
 
+# Words of letters, with or without punctuation around them.  Letters never share a
+# token with punctuation, except with an apostrophe or before a combining mark.
 LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
-# Parts of a text that never share a token with their neighbours: letters, digits
-# and punctuation where what follows them cannot join them, else whatever is left
-# up to the next white space.
-PARTS = re.compile(
-    rf"[{LATIN}]++(?=[\x00-\x7f]|\Z)|[0-9](?=[\x00-\x7f]|\Z)|[!-&(-/:;=-@\[-`{{-~]++(?=[\sA-Za-z0-9]|\Z)|\S+"
-)
-LETTERS = re.compile(f"[{LATIN}]+")
+SIGNS = r"!-&(-/:;=-@\[-`{-~"
+PLAIN = f"^(?P<before>[{SIGNS}]*)(?P<letters>[{LATIN}]+)(?P<after>[{SIGNS}]*)$"
 SEPARATORS = re.compile("[\x1c-\x1f]")
+# Characters of text whose words are looked up together.
+BLOCK_CHARS = 1 << 21
 # Rests of one length that a single task numbers.
 LOT = 50_000
 
@@ -40,14 +41,14 @@ LOT = 50_000
 class WordIds:
     """Token ids of texts, as little-endian 32-bit bytes.
 
-    The vocabulary drops white space, and letters share no token with the
-    punctuation after them.  So a text is encoded part by part, and every part
-    once.  Parts made of letters are encoded many at a time: each ends where a
-    token ends a word.
+    The vocabulary drops white space, so a text is encoded word by word, and
+    every word once.  Letters are encoded apart from the punctuation around
+    them and many words at a time: each ends where a token ends a word.  Words
+    and ids stay in Arrow arrays, a tenth of their size as Python objects.
     """
 
-    JOINED = 50
-    REMEMBERED = 2 * REMEMBERED_WORDS  # they cost more to encode than to keep
+    JOINED = 500
+    REMEMBERED = 2 * REMEMBERED_WORDS
 
     def __init__(self, tokenizer_path: str):
         self.model = Tokenizer.from_file(tokenizer_path)
@@ -55,32 +56,62 @@ class WordIds:
         self.letters.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
         ])
-        self.known: dict[str, bytes] = {}
         vocabulary = self.model.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, model: Tokenizer, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4") for e in model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, parts: set[str]) -> None:
-        """Encode new parts."""
-        letters = [part for part in parts if LETTERS.fullmatch(part)]
-        groups = [letters[i : i + self.JOINED] for i in range(0, len(letters), self.JOINED)]
-        for group, ids in zip(groups, self.encode(self.letters, [" ".join(group).lower() for group in groups])):
-            joined, cuts = ids.tobytes(), (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
-            self.known.update(zip(group, [joined[i:j] for i, j in zip([0, *cuts], cuts)], strict=True))
-        others = list(parts.difference(letters))
-        self.known.update((part, ids.tobytes()) for part, ids in zip(others, self.encode(self.model, others)))
+    def of_letters(self, words: pa.Array) -> pa.Array:
+        """Ids of words that are made of letters."""
+        ends = np.append(np.arange(0, len(words), self.JOINED), len(words))
+        lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words), pa.scalar(" ", words.type)).to_pylist()
+        ids = np.concatenate([np.zeros(0, "<u4"), *self.encode(self.letters, [line.lower() for line in lines])])
+        ends = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1)
+        if len(ends) != len(words) + 1:
+            raise ValueError("the tokenizer does not end every word with a token of its own")
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(4 * ends), pa.py_buffer(ids)])
+
+    def of_others(self, words: pa.Array) -> pa.Array:
+        """Ids of any words."""
+        return pa.array([ids.tobytes() for ids in self.encode(self.model, words.to_pylist())], pa.large_binary())
+
+    def learn(self, words: pa.Array) -> None:
+        """Encode new words."""
+        found = pc.extract_regex(words, PLAIN)
+        plain = found.drop_null()
+        others = words.filter(found.is_null())
+        before, letters, after = (pc.struct_field(plain, i).dictionary_encode() for i in range(3))
+        ids = pc.binary_join_element_wise(
+            self.of_others(before.dictionary).take(before.indices), self.of_letters(letters.dictionary).take(letters.indices),
+            self.of_others(after.dictionary).take(after.indices), pa.scalar(b"", pa.large_binary()),
+        )
+        self.words = pa.concat_arrays([self.words, words.filter(found.is_valid()), others])
+        self.ids = pa.concat_arrays([self.ids, ids, self.of_others(others)])
 
     def of_texts(self, texts: list[str]) -> Iterator[bytes]:
-        # Some control characters are white space to Python only.
-        found = [PARTS.findall(text) if text and not SEPARATORS.search(text) else [] for text in texts]
-        if len(self.known) > self.REMEMBERED:
-            self.known = {}
-        self.learn(set().union(*found).difference(self.known))
-        for text, parts in zip(texts, found):
-            yield b"".join(map(self.known.__getitem__, parts)) if parts else self.encode(self.model, [text])[0].tobytes()
+        # Some control characters are white space to Python and Arrow only.
+        whole = [bool(SEPARATORS.search(text)) for text in texts]
+        split = pc.utf8_split_whitespace(pa.array(["" if odd else text for text, odd in zip(texts, whole)], pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        places = pc.index_in(coded.dictionary, self.words)
+        if len(self.words) > self.REMEMBERED:  # words of this block are likely to come again
+            kept = places.drop_null()
+            self.words, self.ids = self.words.take(kept), self.ids.take(kept)
+            places = pc.index_in(coded.dictionary, self.words)
+        if places.null_count:
+            self.learn(coded.dictionary.filter(places.is_null()))
+            places = pc.index_in(coded.dictionary, self.words)
+        ids = self.ids.take(places.take(coded.indices))
+        _, ends, joined = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+        for text, odd, start, end in zip(texts, whole, ends[:-1], ends[1:]):
+            yield self.encode(self.model, [text])[0].tobytes() if odd else joined[start:end].to_pybytes()
 
 
 _word_ids: dict[str, WordIds] = {}  # one per worker process and tokenizer, kept between tasks
@@ -99,12 +130,14 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, window:
     ])
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task per core already; threads of their own cost every worker time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if tokenizer_path not in _word_ids:
             _word_ids[tokenizer_path] = WordIds(tokenizer_path)
         word_ids = _word_ids[tokenizer_path]
         for part in parts:
             first = 0
-            for block in blocks(text.as_py() for text in part.column(1)):  # not the whole batch at once
+            for block in blocks((text.as_py() for text in part.column(1)), BLOCK_CHARS):  # not the whole batch at once
                 rows, starts, ids, totals = [], [], [], []
                 for i, whole in enumerate(word_ids.of_texts(block)):
                     whole += end
@@ -119,7 +152,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, window:
                      pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(totals, pa.int64())],
                     names=schema.names,
                 )
-        word_ids.known = {}  # Spark keeps more idle workers than tasks run at once
+        word_ids.forget()  # Spark keeps more idle workers than tasks run at once
 
     return documents.select("doc_id", "text").mapInArrow(cut, schema)
 

@@ -5,11 +5,13 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -138,6 +140,20 @@ def test_texts_encoded_by_parts_equal_whole_ones():
     assert list(known.of_texts(texts)) == [np.array(e.ids, "<u4").tobytes() for e in whole]
 
 
+def test_remembered_words_take_little_memory():
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=9)) for _ in range(100_000)]  # made up
+    known = packing.WordIds(tokenizer("word_bpe_49k.json"))
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for i in range(0, len(words), 1000):
+            assert len(list(known.of_texts([" ".join(words[i : i + 1000])]))) == 1
+        assert tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before < 80 * len(words)
+    finally:
+        tracemalloc.stop()
+
+
 def test_least_slack_equals_trying_everything():
     rng = random.Random(4)
     for _ in range(60):
