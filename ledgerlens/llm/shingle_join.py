@@ -1,12 +1,13 @@
 """Groups of documents whose sets of word shingles are alike (Jaccard similarity).
 
-The join is exact.  A set lists only its rarest shingles in the index, just as
-many as two similar sets cannot all lack in common.  Within a list, size and
-position of an entry tell which other entries can still be similar enough, and
-all others are skipped.  Answers are shared between similar sets: sets found to
-be linked form one class, and a set is only compared with entries that the
-classes of its relatives do not hold yet.  So a large family of near copies
-costs a few comparisons per member, not one per pair.
+The join is exact.  The range of shingle hashes is cut into parts, a few more
+than two similar sets can differ in, so that at least one part holds the same
+shingles in both.  The contents of whole parts are the index entries: texts that
+merely share a common line or passage hardly ever meet in one.  Answers are
+shared between similar sets: sets found to be linked form one class, and a set
+is only compared with entries that the classes of its relatives do not hold yet.
+So a large family of near copies costs a few comparisons per member, not one
+per pair.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from ledgerlens.llm.words import REMEMBERED_WORDS, blocks
 
 # Shingles are counted in so many buckets; the table of counts has this fixed size.
 BUCKET_BITS = 18
+# Sets to be compared are marked in so many words of 64 bits, whatever their number.
+MARK_WORDS = 1 << 18
 # Each round compares so many times more entries of a list with all others.
 GROWTH = 16
 
@@ -122,77 +125,112 @@ def describe(documents: DataFrame, size: int) -> DataFrame:
     return documents.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(rows, schema)
 
 
-def index_entries(documents: DataFrame, size: int, percent: int, uses: np.ndarray) -> DataFrame:
-    """Index entries of every set: ``shingle``, ``set_id``, ``size`` of the set,
-    ``place`` of the shingle from the rarest on, and whether it is ``common``.
+def index_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """Numbers of which two similar sets have at least one in common.
 
-    Shingles are ordered by ``uses`` of their bucket.  A common one is found in a
-    bucket used far more than the others.  Copies are merged within every task.
+    Sets are compared by the parts that suit the smaller one, whose size is
+    known up to a power of two.  If n shingles at most are in only one of the
+    sets, n + 1 parts of a set include one that the other has as well.  Both take
+    the first n + 1 in the same order: parts with a shingle that is not ``common``
+    first, and full ones before those with few shingles.  Sets with fewer parts
+    give all they have, and for each other their first single shingles.
     """
-    rank = np.empty(len(uses), np.uint64)
-    rank[np.argsort(uses, kind="stable")] = np.arange(len(uses), dtype=np.uint64)
-    common_from = int(np.searchsorted(np.sort(uses), 2 * uses.mean() + 1000)) << 64 - BUCKET_BITS
-    shared = documents.sparkSession.sparkContext.broadcast(rank)  # 2 MB, whatever the corpus
+    count, keys, few = len(shingles), [], False
+    usual = common[(shingles & np.uint64(len(common) - 1)).astype(np.int64)]
+    for bits in range(count.bit_length(), 0, -1):
+        smaller = (1 << bits) - 1
+        if 100 * smaller < percent * count:
+            break
+        other = smaller if smaller < count else 100 * count // percent
+        needed = (100 - percent) * (count + other) // (100 + percent) + 1
+        parts = 5 * (100 - percent) * (smaller + 1) // (4 * percent) + 4
+        part = (shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        sums = (np.add.reduceat(shingles, starts) + np.uint64(bits)) * np.uint64(STEP)
+        held = np.minimum(np.diff(starts, append=count), 127).astype(np.uint64)
+        found = ordered(np.logical_and.reduceat(usual, starts), np.uint64(127) - held, sums)
+        keys.append(found[:needed])
+        few |= len(found) < needed
+    if few:
+        keys.append(ordered(usual, np.uint64(127), shingles * np.uint64(STEP))[: count - -(-percent * count // 100) + 1])
+    return np.concatenate(keys)
+
+
+def ordered(last: np.ndarray, rank: np.ndarray | np.uint64, hashes: np.ndarray) -> np.ndarray:
+    """Sorted numbers of one bit, a rank of seven bits and the rest of a hash."""
+    return np.sort(last.astype(np.uint64) << np.uint64(63) | rank << np.uint64(56) | hashes >> np.uint64(8))
 
-    def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, seen, ids, entries = shared.value, set(), [], []
 
-        def finished() -> pa.RecordBatch:
-            lengths = [len(e) for _, e in entries]
-            keys = np.concatenate([e for _, e in entries])
-            return pa.record_batch(
-                [pa.array(keys.view(np.int64)), pa.array(np.repeat(np.array(ids), lengths)),
-                 pa.array(np.repeat(np.array([n for n, _ in entries]), lengths)),
-                 pa.array(np.concatenate([np.arange(n) for n in lengths])), pa.array(keys >= np.uint64(min(common_from, (1 << 64) - 1)))],
-                names=["shingle", "set_id", "size", "place", "common"],
-            )
+def index_entries(documents: DataFrame, size: int, percent: int, uses: np.ndarray) -> DataFrame:
+    """``entry`` and ``set_id`` for all index keys of every set.  Copies are merged
+    within every task.  A shingle is common if its bucket has far more ``uses``
+    than chance would give it."""
+    mean = uses.mean()
+    shared = documents.sparkSession.sparkContext.broadcast(uses > mean + 10 * mean**0.5 + 10)
 
-        for _, set_id, shingles in described_sets(parts, size):
-            if set_id in seen or not len(shingles):
-                continue
-            if len(seen) > REMEMBERED_WORDS:
-                seen.clear()
-            seen.add(set_id)
-            # The bucket's rank and the other bits of the hash: rarest first, and still one number per shingle.
-            keys = ranks[shingles & np.uint64(len(ranks) - 1)] << np.uint64(64 - BUCKET_BITS) | shingles >> np.uint64(BUCKET_BITS)
-            keys.sort()
-            ids.append(set_id)
-            entries.append((len(keys), keys[: len(keys) - -(-percent * len(keys) // 100) + 1]))
-            if len(ids) == 1000:
-                yield finished()
-                ids, entries = [], []
-        if ids:
-            yield finished()
+    def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, seen = shared.value, set()
+
+        def new_sets() -> Iterator[tuple[int, np.ndarray]]:
+            for _, set_id, shingles in described_sets(parts, size):
+                if set_id in seen or not len(shingles):
+                    continue
+                if len(seen) > REMEMBERED_WORDS:
+                    seen.clear()
+                seen.add(set_id)
+                yield set_id, index_keys(shingles, percent, common)
+
+        found = new_sets()
+        while some := list(islice(found, 500)):
+            ids = np.repeat(np.array([set_id for set_id, _ in some]), [len(keys) for _, keys in some])
+            yield pa.record_batch([pa.array(np.concatenate([keys for _, keys in some]).view(np.int64)), pa.array(ids)], names=["entry", "set_id"])
 
-    return documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(
-        rows, "shingle long, set_id long, size long, place long, common boolean"
-    )
+    return documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(rows, "entry long, set_id long")
 
 
-def parities(shingles: np.ndarray) -> np.ndarray:
-    """For each of some places, a power of two of about the set's size, whether an
-    odd number of shingles falls there; 64 places in a number."""
-    places = max(64, 1 << (len(shingles) - 1).bit_length())
+def parities(shingles: np.ndarray, places: int) -> np.ndarray:
+    """For each of some places, a power of two from 64 on, whether an odd number of
+    shingles falls there; 64 places in a number."""
     odd = np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
     return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
 
 
-def whole_sets(documents: DataFrame, size: int) -> DataFrame:
-    """``set_id``, ``shingles``, their number ``size`` and their ``parities`` of every row."""
+def marks(listed: DataFrame) -> np.ndarray:
+    """A bit for every ``set_id``; sets that are not listed rarely have theirs set."""
+    words = (
+        listed.groupBy(F.shiftright("set_id", 6).bitwiseAND(F.lit(MARK_WORDS - 1)).alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(set_id & 63 as int))")).alias("bits")).toArrow()
+    )
+    found = np.zeros(MARK_WORDS, np.int64)
+    found[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return found
+
+
+def whole_sets(documents: DataFrame, size: int, listed: DataFrame) -> DataFrame:
+    """``set_id``, ``shingles``, their number ``size``, their ``parities`` on about as
+    many places and, as ``bits``, on 256 places, once for each ``listed`` set.  A
+    few other sets may be there, too.  Most texts are left out before any is moved."""
+    shared = documents.sparkSession.sparkContext.broadcast(marks(listed))  # 2 MB, whatever the corpus
 
     def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = described_sets(parts, size)
+        marked = shared.value
+        found = (
+            (set_id, shingles) for _, set_id, shingles in described_sets(parts, size)
+            if len(shingles) and int(marked[set_id >> 6 & MARK_WORDS - 1]) >> (set_id & 63) & 1
+        )
         while some := list(islice(found, 500)):
-            sets = [shingles for *_, shingles in some]
+            sets = [shingles for _, shingles in some]
+            bits = np.stack([parities(s, 256) for s in sets])
             yield pa.record_batch(
-                [pa.array([set_id for _, set_id, _ in some], pa.int64()), as_lists([s.view(np.int64) for s in sets]),
-                 pa.array([len(s) for s in sets], pa.int64()), as_lists([parities(s) for s in sets])],
-                names=["set_id", "shingles", "size", "parities"],
+                [pa.array([set_id for set_id, _ in some], pa.int64()), as_lists([s.view(np.int64) for s in sets]),
+                 pa.array([len(s) for s in sets], pa.int64()), as_lists([parities(s, max(64, 1 << (len(s) - 1).bit_length())) for s in sets]),
+                 pa.StructArray.from_arrays([pa.array(column) for column in bits.T.copy()], names=list("abcd"))],
+                names=["set_id", "shingles", "size", "parities", "bits"],
             )
 
     return documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(
-        rows, "set_id long, shingles array<long>, size long, parities array<long>"
-    )
+        rows, "set_id long, shingles array<long>, size long, parities array<long>, bits struct<a long, b long, c long, d long>"
+    ).dropDuplicates(["set_id"])
 
 
 def as_lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -202,15 +240,13 @@ def as_lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 def candidates(lists: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a`` < ``b``) of a pivot and another entry of its list that are in
-    different classes and, by sizes and places, can be similar enough."""
-    size, place = F.col("size"), F.col("place")
-    other_size, other_place = F.col("pivot.size"), F.col("pivot.place")
-    # At most so many shingles are shared before and after the one of this list.
-    most = F.least(place, other_place) + 1 + F.least(size - place, other_size - other_place) - 1
+    different classes and, by sizes and parities, can be similar enough."""
+    differ = sum((F.bit_count(F.col(f"bits.{part}").bitwiseXOR(F.col(f"pivot.bits.{part}"))) for part in "abcd"), F.lit(0))
+    sizes = F.col("size") + F.col("pivot.size")
     return (
-        lists.join(pivots, "shingle")
+        lists.join(pivots, "entry")
         .where(F.col("pivot.class") != F.col("class"))
-        .where((100 + percent) * most >= percent * (size + other_size))
+        .where((100 + percent) * F.greatest(differ, F.abs(F.col("size") - F.col("pivot.size"))) <= (100 - percent) * sizes)
         .select(F.least("set_id", "pivot.set_id").alias("a"), F.greatest("set_id", "pivot.set_id").alias("b"))
         .distinct()
     )
@@ -244,53 +280,44 @@ def checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where((100 + percent) * shared >= percent * (F.size(left) + F.size(right))).select("a", "b")
 
 
-def similar_links(documents: DataFrame, described: DataFrame, size: int, percent: int, uses: np.ndarray) -> DataFrame:
+def similar_links(documents: DataFrame, size: int, percent: int, uses: np.ndarray) -> DataFrame:
     """Classes of linked sets: ``node`` (a set) and ``root`` (its class).
 
     Every round compares some entries of each list, the pivots, with the rest of
     it and removes them.  Lists whose entries have all come into one class are
-    done.  The first round takes one pivot per list, each further one many more.
+    done.  The first round takes the least set of each list, each further one
+    many more.
     """
-    # A list with one set holds no pair.  Common shingles are kept unseen, so that no task holds a very long list.
-    entries = index_entries(documents, size, percent, uses).withColumn("part", F.when(F.col("common"), F.col("set_id")))
-    of_list = Window.partitionBy("shingle", "part")
+    of_list = Window.partitionBy("entry")
     lists = stored(
-        entries.select("*", F.min("set_id").over(of_list).alias("least"), F.max("set_id").over(of_list).alias("most"))
-        .where("common or least < most")
-        .select("shingle", "set_id", "size", "place", F.col("set_id").alias("class")).distinct(),
+        index_entries(documents, size, percent, uses)
+        .select("*", F.min("set_id").over(of_list).alias("least"), F.max("set_id").over(of_list).alias("most"), F.count("*").over(of_list).alias("sets"))
+        .where("least < most")  # a list with one set holds no pair
+        .select("entry", "set_id", "least", (F.col("sets") > 2).alias("long")).distinct(),
         "shingle_lists",
     )
-    listed = stored(lists.select("set_id").distinct(), "listed_sets")
-    # One document brings each set.  Stored, so that Spark knows their number before it decides how to find them.
-    owners = stored(
-        described.join(listed, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("owner")).select("owner").distinct(), "owners"
-    )
-    sets = stored(
-        whole_sets(documents.join(owners, F.col("doc_id").eqNullSafe(F.col("owner")), "left_semi"), size), "shingle_sets"
-    )
-    classes = links = stored(lists.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0), "shingle_links")
-    classes, pivots_per_list = classes.toDF("node", "root"), 1
-    while not lists.isEmpty():
-        dealt = lists.withColumn("lot", F.pmod(F.xxhash64("set_id"), F.lit(pivots_per_list)))
-        pivots = dealt.groupBy("shingle", "lot").agg(
-            F.min(F.struct(F.xxhash64("set_id").alias("order"), "set_id", "size", "place", "class")).alias("pivot")
-        )
-        pairs = stored(candidates(lists, pivots, percent), "shingle_pairs")
+    pairs = stored(lists.where("least < set_id").select(F.col("least").alias("a"), F.col("set_id").alias("b")).distinct(), "shingle_pairs")
+    sets = stored(whole_sets(documents, size, pairs.select(F.explode(F.array("a", "b")).alias("set_id"))), "shingle_sets")
+    links, classes = pairs.limit(0), pairs.limit(0).toDF("node", "root")
+    rest, pivots_per_list = lists.where("long and least < set_id").select("entry", "set_id"), 1
+    while True:
         pairs = stored(possible(pairs, sets, percent), "shingle_pairs")
         new = stored(checked(pairs, sets, percent), "shingle_links")
         if not new.isEmpty():
             links = links.unionByName(new)
             classes = stored(connected_components(links), "shingle_classes")
-        rest = stored(
-            dealt.join(pivots, ["shingle", "lot"]).where("set_id <> pivot.set_id").drop("lot", "pivot", "class")
-            .join(classes, F.col("set_id") == F.col("node"), "left")
-            .select("shingle", "set_id", "size", "place", F.coalesce("root", "set_id").alias("class")),
-            "shingle_lists",
+        rest = rest.join(classes, F.col("set_id") == F.col("node"), "left").select("entry", "set_id", F.coalesce("root", "set_id").alias("class"))
+        open_lists = rest.groupBy("entry").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
+        lists = stored(
+            rest.join(open_lists, "entry", "left_semi").join(sets.select("set_id", "size", "bits"), "set_id"), "shingle_lists"
         )
-        open_lists = rest.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
-        lists = stored(rest.join(open_lists, "shingle", "left_semi"), "shingle_lists")
+        if lists.isEmpty():
+            return classes
         pivots_per_list *= GROWTH
-    return classes
+        dealt = lists.withColumn("lot", F.pmod(F.xxhash64("set_id"), F.lit(pivots_per_list)))
+        pivots = dealt.groupBy("entry", "lot").agg(F.min(F.struct("set_id", "size", "bits", "class")).alias("pivot"))
+        pairs = stored(candidates(lists, pivots, percent), "shingle_pairs")
+        rest = dealt.join(pivots, ["entry", "lot"]).where("set_id <> pivot.set_id").select("entry", "set_id")
 
 
 def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -308,7 +335,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     counted = rows.where("bucket is not null").groupBy("bucket").agg(F.sum("uses").alias("uses")).toArrow()
     uses = np.zeros(1 << BUCKET_BITS, np.int64)
     uses[counted.column("bucket").to_numpy()] = counted.column("uses").to_numpy()
-    classes = similar_links(documents, described, shingle_words, percent, uses)
+    classes = similar_links(documents, shingle_words, percent, uses)
     groups = (
         described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
         .join(classes, F.col("set_id") == F.col("node"), "left")

@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -68,6 +69,44 @@ def test_similar_documents_without_ids_or_rows(spark):
     assert shingle_join.similar_documents(documents(spark, [])).count() == 0
 
 
+def test_loose_copies_are_not_compared_all_with_all(spark, monkeypatch):
+    """Made-up copies of one text, each too different from the others to be linked."""
+    rng = random.Random(5)
+    base, texts = [f"w{i}" for i in range(130)], []
+    for copy in range(120):
+        words = list(base)
+        for place in rng.sample(range(130), 5):
+            words[place] = f"new{copy}x{place}"
+        texts.append(" ".join(words))
+    compared, possible = [], shingle_join.possible
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return possible(pairs, sets, percent)
+
+    monkeypatch.setattr(shingle_join, "possible", counted)
+    sets = [shingles(text) for text in texts]
+    linked = [(i, j) for j in range(120) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    got = {r.doc_id: r.component_id for r in shingle_join.similar_documents(documents(spark, list(enumerate(texts)))).collect()}
+    assert all(got[i] == got[j] for i, j in linked) and len(set(got.values())) >= 120 - len(linked)
+    assert sum(compared) < 120 * 119 // 2 // 4
+
+
+@pytest.mark.parametrize("percent", [40, 80, 95])
+def test_similar_sets_share_an_index_key(percent):
+    rng = np.random.default_rng(percent)
+    common = rng.random(1 << 10) < 0.3
+    for size in [*range(1, 80), *rng.integers(80, 1500, 150)]:
+        shingles = rng.integers(0, 1 << 64, 2 * size, np.uint64)
+        for removed in {0, (100 - percent) * size // 200, (100 - percent) * size // 100}:
+            # As many new shingles as the limit allows after some were removed.
+            added = 100 * (size - removed) // percent - size
+            a, b = np.sort(shingles[:size]), np.sort(shingles[removed : size + added])
+            if len(b) and 100 * (size - removed) >= percent * (size + added) and added >= 0:
+                keys = [shingle_join.index_keys(s, percent, common) for s in (a, b)]
+                assert len(np.intersect1d(*keys)), (size, removed, added)
+
+
 def plain_alignment(texts, path_a, path_b):
     a, b = Tokenizer.from_file(path_a), sentencepiece.SentencePieceProcessor(model_file=path_b)
     a.encode_special_tokens = True
