@@ -7,7 +7,8 @@ merely share a common line or passage hardly ever meet in one.  Answers are
 shared between similar sets: sets found to be linked form one class, and a set
 is only compared with entries that the classes of its relatives do not hold yet.
 So a large family of near copies costs a few comparisons per member, not one
-per pair.
+per pair.  Sets that share parts with others without being linked to them are
+looked up again by their rarest shingles, which loose copies seldom share.
 """
 
 from __future__ import annotations
@@ -238,15 +239,45 @@ def as_lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays)))
 
 
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Lists of the sets that hold a shingle (``entry``) among their rarest ones.
+
+    ``place`` tells how many shingles of the set are rarer, with ties in a fixed
+    order.  The first shingle that two sets share comes after ``place`` shingles of
+    either that the other lacks, so similar sets have it early, and in at least one
+    of them it is not ``late``.  Shingles of one set only are counted, not listed.
+    """
+    shared = (
+        sets.select("set_id", "size", F.explode("shingles").alias("entry"))
+        .withColumn("uses", F.count("*").over(Window.partitionBy("entry"))).where("uses > 1")
+        .groupBy("set_id", "size").agg(F.sort_array(F.collect_list(F.struct("uses", "entry"))).alias("shared"))
+    )
+    listed = F.size("shared") - F.ceil(percent * F.col("size") / 100).cast("int") + 1
+    return (
+        shared.where(listed > 0)
+        .select("set_id", "size", (F.col("size") - F.size("shared")).alias("alone"), F.posexplode(F.slice("shared", 1, listed)))
+        .select("set_id", F.col("col.entry").alias("entry"), (F.col("alone") + F.col("pos")).alias("place"), "size")
+        .select("entry", "set_id", "place", ((100 + percent) * F.col("place") > (100 - percent) * F.col("size")).alias("late"))
+    )
+
+
+def open_lists(lists: DataFrame, classes: DataFrame) -> DataFrame:
+    """The lists whose sets are not all in one class yet, with the ``class`` of each set."""
+    known = lists.join(classes, F.col("set_id") == F.col("node"), "left").select(*lists.columns, F.coalesce("root", "set_id").alias("class"))
+    return known.join(known.groupBy("entry").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most"), "entry", "left_semi")
+
+
 def candidates(lists: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a`` < ``b``) of a pivot and another entry of its list that are in
-    different classes and, by sizes and parities, can be similar enough."""
-    differ = sum((F.bit_count(F.col(f"bits.{part}").bitwiseXOR(F.col(f"pivot.bits.{part}"))) for part in "abcd"), F.lit(0))
-    sizes = F.col("size") + F.col("pivot.size")
+    different classes and, by sizes, places and parities, can be similar enough.
+    If the entry is the first that they share, all before it differ."""
+    parity = sum((F.bit_count(F.col(f"bits.{part}").bitwiseXOR(F.col(f"pivot.bits.{part}"))) for part in "abcd"), F.lit(0))
+    before = F.col("place") + F.col("pivot.place")
+    after = F.abs(F.col("size") - F.col("place") - F.col("pivot.size") + F.col("pivot.place"))
     return (
         lists.join(pivots, "entry")
         .where(F.col("pivot.class") != F.col("class"))
-        .where((100 + percent) * F.greatest(differ, F.abs(F.col("size") - F.col("pivot.size"))) <= (100 - percent) * sizes)
+        .where((100 + percent) * F.greatest(parity, before + after) <= (100 - percent) * (F.col("size") + F.col("pivot.size")))
         .select(F.least("set_id", "pivot.set_id").alias("a"), F.greatest("set_id", "pivot.set_id").alias("b"))
         .distinct()
     )
@@ -283,10 +314,10 @@ def checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def similar_links(documents: DataFrame, size: int, percent: int, uses: np.ndarray) -> DataFrame:
     """Classes of linked sets: ``node`` (a set) and ``root`` (its class).
 
-    Every round compares some entries of each list, the pivots, with the rest of
-    it and removes them.  Lists whose entries have all come into one class are
-    done.  The first round takes the least set of each list, each further one
-    many more.
+    First the least set of each list is compared with the rest of it.  Sets in
+    lists that do not come into one class by that are listed by their rarest
+    shingles.  Every round then compares some entries of each such list, the
+    pivots, with the rest of it and removes them, each time many more.
     """
     of_list = Window.partitionBy("entry")
     lists = stored(
@@ -306,18 +337,21 @@ def similar_links(documents: DataFrame, size: int, percent: int, uses: np.ndarra
         if not new.isEmpty():
             links = links.unionByName(new)
             classes = stored(connected_components(links), "shingle_classes")
-        rest = rest.join(classes, F.col("set_id") == F.col("node"), "left").select("entry", "set_id", F.coalesce("root", "set_id").alias("class"))
-        open_lists = rest.groupBy("entry").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
+        if pivots_per_list == 1:
+            apart = open_lists(rest, classes).select("set_id").distinct()
+            rest = stored(rarest_shingles(sets.join(apart, "set_id", "left_semi"), percent), "shingle_lists")
+        # Of two similar sets, one at least is not late in the list of their first common shingle.
+        early = rest.where("not late").select("entry").distinct()
         lists = stored(
-            rest.join(open_lists, "entry", "left_semi").join(sets.select("set_id", "size", "bits"), "set_id"), "shingle_lists"
+            open_lists(rest.join(early, "entry", "left_semi"), classes).join(sets.select("set_id", "size", "bits"), "set_id"), "shingle_lists"
         )
         if lists.isEmpty():
             return classes
         pivots_per_list *= GROWTH
         dealt = lists.withColumn("lot", F.pmod(F.xxhash64("set_id"), F.lit(pivots_per_list)))
-        pivots = dealt.groupBy("entry", "lot").agg(F.min(F.struct("set_id", "size", "bits", "class")).alias("pivot"))
+        pivots = dealt.groupBy("entry", "lot").agg(F.min(F.struct("late", "set_id", "place", "size", "bits", "class")).alias("pivot"))
         pairs = stored(candidates(lists, pivots, percent), "shingle_pairs")
-        rest = dealt.join(pivots, ["entry", "lot"]).where("set_id <> pivot.set_id").select("entry", "set_id")
+        rest = dealt.join(pivots, ["entry", "lot"]).where("set_id <> pivot.set_id").select("entry", "set_id", "place", "late")
 
 
 def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

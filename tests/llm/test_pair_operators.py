@@ -92,6 +92,28 @@ def test_loose_copies_are_not_compared_all_with_all(spark, monkeypatch):
     assert sum(compared) < 120 * 119 // 2 // 4
 
 
+def test_unlinked_copies_rarely_meet_again(spark, monkeypatch):
+    """Made-up copies of one text with so many new words that none is linked: they
+    share many parts, but few of their pairs may come out of the join."""
+    rng = random.Random(6)
+    base, texts = [f"w{i}" for i in range(1500)], []
+    for copy in range(60):
+        words = list(base)
+        for place in rng.sample(range(0, 1500, 5), 45):
+            words[place] = f"new{copy}x{place}"
+        texts.append(" ".join(words))
+    met, candidates = [], shingle_join.candidates
+
+    def counted(lists, pivots, percent):
+        met.append(candidates(lists, pivots, percent).count())
+        return candidates(lists, pivots, percent)
+
+    monkeypatch.setattr(shingle_join, "candidates", counted)
+    got = shingle_join.similar_documents(documents(spark, list(enumerate(texts)))).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i for i in range(60)}
+    assert sum(met) < 60
+
+
 @pytest.mark.parametrize("percent", [40, 80, 95])
 def test_similar_sets_share_an_index_key(percent):
     rng = np.random.default_rng(percent)
