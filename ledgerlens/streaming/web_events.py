cart_abandonment_stream: land web events with one shuffle instead of two

Symptom: landing 0.06 GB of events wrote 573 MB of shuffle data and read 865 MB.
Evidence: whole rows were shuffled once to drop repeats and again to lay out the table by time, and the second shuffle read the first one twice to find its ranges.
Fix: rows are dealt by ranges of event time and id first; repeats then meet in one task and are dropped in the sort that the writing needs anyway. Files are now really ordered by time within a month.
Effect: at 1 GB of input CPU 908 -> 887 s, shuffle 6.22 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 2.13 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 604 -> 302 MB; at 6 GB of input CPU 3553 -> 3187 s, shuffle 37.20 -> 9.48 GB, spill 7.36 -> 0.00 GB, read 9.10 -> 12.69 GB, longest task 39 -> 18 s, peak JVM execution memory of a task 940 -> 268 MB; with hot keys, at 1 GB of input CPU 874 -> 751 s, shuffle 6.23 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 2.11 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 604 -> 302 MB.

@@ -4,10 +4,10 @@ abandonment.
 Events arrive out of order (most seconds late, some days late) and some are
 delivered twice with every column equal.  The landed table itself is the
 memory of what has been seen: it is partitioned by the UTC month of the
-event, its files are sorted by event day, and each micro-batch is first made
-distinct and then anti-joined against only the landed days that the batch
-touches (month partitions are pruned, and the pushed day filter skips the
-row groups of other days).  So
+event, its files are sorted by event time, and each micro-batch is first
+anti-joined against only the landed days that the batch touches (month
+partitions are pruned, and the pushed day filter skips the row groups of other
+days) and then made distinct.  So
 
 * a repeat is dropped however late it arrives, and the result is the same
   for any arrival order;
@@ -26,7 +26,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -71,39 +71,45 @@ def _landed_days(spark: SparkSession, table_dir: str, days: list) -> DataFrame |
     return landed.where(wanted)
 
 
+def _different_rows(rows: DataFrame) -> DataFrame:
+    """Every different row of ``rows`` once, with its event day and month.
+
+    One shuffle serves both the removal of repeats and the layout of the
+    landed table.  It deals rows by ranges of event time, so equal rows meet
+    in one task, each task writes to the few months its range covers, and a
+    busy day is split over several tasks; the id also splits a busy moment, or
+    many events without a time.  The sort that finds repeats leaves the rows
+    ordered by time within a month, as Parquet statistics need them to let
+    later batches skip the row groups of other days.
+    """
+    first = ["created_at", "id"]
+    columns = [MONTH, *first, *(c for c in EVENT_COLUMNS if c not in first)]
+    return (
+        rows.select(*EVENT_COLUMNS)
+        .repartitionByRange(*first)
+        .withColumn(MONTH, F.trunc(utc_date(F.col("created_at")), "month"))
+        .withColumn("copy", F.row_number().over(Window.partitionBy(*columns).orderBy("created_at")))
+        .where(F.col("copy") == 1)
+        .select(*EVENT_COLUMNS, utc_date(F.col("created_at")).alias(DAY), MONTH)
+    )
+
+
 def land_batch(batch: DataFrame, table_dir: str) -> list:
     """Append the rows of ``batch`` not yet in the landed table; return the
     event days the batch touched.
 
     The days come from a scan of the event time alone; the batch itself is
-    never cached, the full-row distinct runs once, in the writing query.
+    never cached.
     """
     spark = batch.sparkSession
     days = [r[0] for r in batch.select(utc_date(F.col("created_at")).alias(DAY)).distinct().collect()]
     if not days:
         return []
-    rows = (
-        batch.select(*EVENT_COLUMNS)
-        .distinct()
-        .withColumn(DAY, utc_date(F.col("created_at")))
-        .withColumn(MONTH, F.trunc(F.col(DAY), "month"))
-    )
     landed = _landed_days(spark, table_dir, days)
-    fresh = rows
+    fresh = batch
     if landed is not None:
-        same = [rows[c].eqNullSafe(landed[c]) for c in [MONTH, DAY, *EVENT_COLUMNS]]
-        fresh = rows.join(landed, same, "left_anti")
-    # Ranges of event time per writer task: a busy day is split over
-    # several tasks instead of landing in one, each task writes to the
-    # few months its range covers, and rows stay ordered by day so that
-    # Parquet statistics let later batches skip the row groups of other days.
-    (
-        fresh.repartitionByRange(DAY, "created_at")
-        .sortWithinPartitions(DAY, "created_at")
-        .write.mode("append")
-        .partitionBy(MONTH)
-        .parquet(table_dir)
-    )
+        fresh = batch.join(landed, [batch[c].eqNullSafe(landed[c]) for c in EVENT_COLUMNS], "left_anti")
+    _different_rows(fresh).write.mode("append").partitionBy(MONTH).parquet(table_dir)
     return days
 
 

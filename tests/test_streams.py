@@ -66,3 +66,37 @@ def test_event_without_time_lands_once(spark, tmp_path):
     web_events.land_batch(batch.union(batch), out)
     landed = web_events.read_landed_events(spark, out)
     assert diff(*spark_rows(landed), *spark_rows(batch)) is None
+
+
+def test_repeats_are_dropped_in_the_shuffle_that_lays_out_the_table(spark, tmp_path):
+    # Made-up events: repeats, no time, no id, and rows that differ in one column only.
+    def event(number, at, city="C", user=7):
+        return (number, user, 1, "s1", at, "1.1.1.1", city, "S", "1", "Chrome", "Email", "/cart", "cart")
+
+    noon = dt.datetime(2022, 3, 1, 12)
+    different = [
+        event(1, noon), event(1, noon, city="c"), event(1, noon, city=None), event(1, noon, user=None), event(2, noon),
+        event(None, noon), event(1, None), event(None, None), event(3, dt.datetime(2022, 4, 1)), (None,) * 13,
+    ]
+    batch = spark.createDataFrame(different * 3 + different[:2], web_events.SHOP_WEB_EVENTS).repartition(3)
+    rows = web_events._different_rows(batch)
+    assert diff(*spark_rows(rows.select(*batch.columns)), *spark_rows(spark.createDataFrame(different, batch.schema))) is None
+
+    plan = web_events._different_rows(spark.createDataFrame(different, batch.schema))._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange ") == 1
+
+    out = str(tmp_path / "events")
+    web_events.land_batch(batch.limit(9), out)
+    web_events.land_batch(batch, out)
+    assert diff(*spark_rows(web_events.read_landed_events(spark, out)), *spark_rows(batch.distinct())) is None
+
+
+def test_landed_rows_are_ordered_by_time(spark, tmp_path):
+    # Made-up events of one month in mixed order.
+    rows = [(i, 7, 1, "s1", dt.datetime(2022, 3, 1 + i * 7 % 30), "1.1.1.1", "C", "S", "1", "Chrome", "Email", "/", "home")
+            for i in range(60)]
+    out = tmp_path / "events"
+    web_events.land_batch(spark.createDataFrame(rows, web_events.SHOP_WEB_EVENTS), str(out))
+    for file in out.rglob("*.parquet"):
+        times = pq.ParquetFile(file).read(columns=["created_at"]).column(0).to_pylist()
+        assert times == sorted(times)
