@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from ledgerlens.operators.keys import smallest_keys
+from ledgerlens.operators.keys import repeated_hashes, smallest_keys
 from ledgerlens.plans import jobs
 from ledgerlens.sources.tables import read_table, store_table
 
@@ -44,6 +44,22 @@ def test_tables_with_few_rows(spark, tmp_path):
     assert found_keys(more, tmp_path / "two") == [("b", 1)]
 
 
+def test_different_rows_with_equal_hashes(spark, tmp_path, monkeypatch):
+    # An empty array adds nothing to a hash, so a and b together have equal hashes in the first two rows.
+    monkeypatch.setattr("ledgerlens.operators.keys.FIRST_ROWS", 2)
+    rows = [([1], [], "x"), ([], [1], "x"), ([1], [1], "x"), ([], [], "x"), (None, [1], "y"), ([1], None, "y"), (None, None, "x")]
+    df = spark.createDataFrame(rows, "a array<int>, b array<int>, c string")
+    assert found_keys(df, tmp_path) == [("a,b", 2)]
+
+
+def test_only_hashes_and_row_numbers_are_shuffled(spark):
+    rows = spark.createDataFrame([("a long text", None, 1), ("a long text", 5, 2)], "column_0 string, column_1 int, row_number long")
+    repeated = repeated_hashes(rows, [0b01, 0b10, 0b11])
+    assert [tuple(r) for r in repeated.collect()] == [(0b01, 1, 2)]
+    exchange = repeated._jdf.queryExecution().sparkPlan().toString()
+    assert "keys=[tested" in exchange and "keys=[column" not in exchange
+
+
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 def test_keys_of_the_call_log(spark, data):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], data)
