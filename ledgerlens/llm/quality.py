@@ -24,8 +24,7 @@ from ledgerlens.llm.words import blocks, look_up
 
 BUCKETS = 1 << 20
 SMOOTHING = 1.0
-_RUNS = ((re.compile(r"[^\W\d_]+"), lambda m: "A" if m[0].isupper() else "Aa" if m[0][0].isupper() else "a"),
-         (re.compile(r"\d+"), lambda m: "9"))
+LETTERS, DIGITS = re.compile(r"[^\W\d_]+"), re.compile(r"\d+")
 REPEATED = np.uint64(0x5EED)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -42,16 +41,22 @@ class QualityModel:
     intercept: float
 
 
+def letter_case(run: re.Match) -> str:
+    """What stands for a run of letters in the shape of a word."""
+    letters = run[0]
+    return "A" if letters.isupper() else "Aa" if letters[0].isupper() else "a"
+
+
 def word_codes(words: Sequence[str]) -> list[int]:
     """Hash of each lower-cased word in the high half, of its shape in the low."""
-    codes = []
-    for word in words:
-        shape = word
-        for pattern, name in _RUNS:
-            shape = pattern.sub(name, shape)
-        codes.append(zlib.crc32(word.lower().encode("utf-8", "surrogatepass")) << 32
-                     | zlib.crc32(shape.encode("utf-8", "surrogatepass")))
-    return codes
+    if not words:
+        return []
+    # Words hold no white space, so all of them can be changed at once as the lines of one text.
+    lines = "\n".join(words)
+    lowered = lines.lower().encode("utf-8", "surrogatepass").split(b"\n")
+    shapes = DIGITS.sub("9", LETTERS.sub(letter_case, lines)).split("\n")
+    hashes = {shape: zlib.crc32(shape.encode("utf-8", "surrogatepass")) for shape in set(shapes)}
+    return [zlib.crc32(word) << 32 | hashes[shape] for word, shape in zip(lowered, shapes)]
 
 
 def indicators(texts: Sequence[str | None], known: dict) -> tuple[np.ndarray, np.ndarray]:

@@ -60,6 +60,26 @@ def test_misspelt_insults_are_toxic():
     assert toxicity.score_texts([prose(9, 30) + " grumblewurt " + prose(8, 30)], model, {})[0] > 0.5
 
 
+def test_word_codes_do_not_depend_on_the_other_words():
+    shapes = {
+        "word": "a", "Word": "Aa", "WORD": "A", "wORD": "a", "don't": "a'a", "B2B,": "A9A,", "12.50€": "9.9€", "snake_Case": "a_Aa",
+        "ΟΔΟΣ": "A", "Σ": "A", "ΑΣ'": "A'", "İstanbul": "Aa", "ß²": "a", "٣٤": "9", "中文": "a", "𝐀b": "Aa", "--": "--", "\ud800x": "\ud800a",
+    }
+
+    def crc(text):
+        return zlib.crc32(text.encode("utf-8", "surrogatepass"))
+
+    assert quality.word_codes(list(shapes)) == [crc(word.lower()) << 32 | crc(shape) for word, shape in shapes.items()]
+    assert quality.word_codes([]) == []
+
+
+def test_each_shape_is_hashed_once(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(quality.zlib, "crc32", lambda data: hashed.append(data) or len(data))
+    quality.word_codes(["one", "two", "three", "four"])
+    assert hashed.count(b"a") == 1
+
+
 def test_quality_separates_prose_from_junk():
     good = [prose(i, 80) for i in range(200)]
     junk = [" ".join([prose(i, 3)] * 20) if i % 2 else prose(i, 80).upper().replace(" ", "!! ") for i in range(200)]
